@@ -28,7 +28,7 @@ def thousands(n: Column) -> Column:
 
 def percent_text(x: Column, decimals: int = 1) -> Column:
     """A percentage with exactly ``decimals`` decimals and a percent sign, e.g. 38.9%."""
-    return F.concat(F.format_string(f"%.{decimals}f", x.cast("decimal(38,10)")), F.lit("%"))
+    return F.concat(F.format_string(f"%.{decimals}f", x.cast("double")), F.lit("%"))
 
 
 def caption(name: Column, count_text: Column, share_text: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.plans import study
+from funnelkit.plans import cohorts, commerce, estimates, navigation, quality, reports, segments, study
 from funnelkit.sources.export import ExportTables, load_export
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -39,3 +39,68 @@ average_order_value = on_folder(study.average_order_value)
 ab_sample_size = on_folder(study.ab_sample_size)
 session_rollup = on_folder(study.session_rollup)
 event_flatten = on_folder(study.event_flatten)
+
+channel_session_share = on_folder(segments.channel_session_share)
+country_conversion = on_folder(segments.country_conversion)
+returning_user_conversion = on_folder(segments.returning_user_conversion)
+hourly_session_profile = on_folder(segments.hourly_session_profile)
+engagement_by_class = on_folder(segments.engagement_by_class)
+category_demand_by_device = on_folder(segments.category_demand_by_device)
+session_duration_by_class = on_folder(segments.session_duration_by_class)
+depth_vs_reach = on_folder(segments.depth_vs_reach)
+category_reach_rate = on_folder(segments.category_reach_rate)
+funnel_by_factor = on_folder(segments.funnel_by_factor)
+daily_funnel = on_folder(segments.daily_funnel)
+ctr_by_factor = on_folder(segments.ctr_by_factor)
+aov_by_channel = on_folder(segments.aov_by_channel)
+ab_sample_size_by_channel = on_folder(segments.ab_sample_size_by_channel)
+time_to_purchase = on_folder(segments.time_to_purchase)
+
+page_categories = on_folder(navigation.page_categories)
+landing_page_report = on_folder(navigation.landing_page_report)
+page_exit_rates = on_folder(navigation.page_exit_rates)
+top_exit_pages = on_folder(navigation.top_exit_pages)
+page_transitions = on_folder(navigation.page_transitions)
+page_group_reach_probability = on_folder(navigation.page_group_reach_probability)
+
+order_table = on_folder(commerce.order_table)
+order_revenue_check = on_folder(commerce.order_revenue_check)
+abandoned_cart_items = on_folder(commerce.abandoned_cart_items)
+list_position_ctr = on_folder(commerce.list_position_ctr)
+category_funnel = on_folder(commerce.category_funnel)
+item_performance = on_folder(commerce.item_performance)
+revenue_by_category = on_folder(commerce.revenue_by_category)
+catalog_category_clean = on_folder(commerce.catalog_category_clean)
+items_unknown_to_catalog = on_folder(commerce.items_unknown_to_catalog)
+catalog_price_drift = on_folder(commerce.catalog_price_drift)
+first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
+
+event_validation = on_folder(quality.event_validation)
+duplicate_rate_by_date = on_folder(quality.duplicate_rate_by_date)
+late_arrival_report = on_folder(quality.late_arrival_report)
+daily_event_counts = on_folder(quality.daily_event_counts)
+heavy_cookies = on_folder(quality.heavy_cookies)
+funnel_without_heavy_cookies = on_folder(quality.funnel_without_heavy_cookies)
+cookie_summary = on_folder(quality.cookie_summary)
+event_scan_period = on_folder(quality.event_scan_period)
+purchase_events = on_folder(quality.purchase_events)
+events_with_class = on_folder(quality.events_with_class)
+
+inactivity_sessions = on_folder(cohorts.inactivity_sessions)
+first_touch_cohorts = on_folder(cohorts.first_touch_cohorts)
+
+approx_daily_cookies = on_folder(estimates.approx_daily_cookies)
+approx_depth_quantiles = on_folder(estimates.approx_depth_quantiles)
+approx_category_sessions = on_folder(estimates.approx_category_sessions)
+sampled_funnel = on_folder(estimates.sampled_funnel)
+reach_factor_model = on_folder(estimates.reach_factor_model)
+
+rated_funnel_steps = on_folder(reports.rated_funnel_steps)
+category_class_matrix = on_folder(reports.category_class_matrix)
+category_rank_by_reached = on_folder(reports.category_rank_by_reached)
+present_depth_bins = on_folder(reports.present_depth_bins)
+segment_display_order = on_folder(reports.segment_display_order)
+segment_captions = on_folder(reports.segment_captions)
+compared_sessions = on_folder(reports.compared_sessions)
+summary_csv_roundtrip = on_folder(reports.summary_csv_roundtrip)
+study_export = on_folder(reports.study_export)
