@@ -12,7 +12,9 @@ from funnelkit.operators.events import SESSION_KEY, distinct_rows, enrich, sessi
 from funnelkit.operators.orders import ORDER_COLUMNS, order_table as build_order_table
 from funnelkit.sources.export import ExportTables
 
-ZERO_CENTS = F.lit(0).cast("decimal(18,2)")
+def zero_cents() -> Column:
+    """A zero money amount."""
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def valid_item(item_id: Column) -> Column:
@@ -41,8 +43,8 @@ def order_revenue_check(t: ExportTables) -> DataFrame:
     """Each order's stated revenue against the sum of its line revenues (cents)."""
     o = build_order_table(t.events)
     lines = F.aggregate(
-        F.coalesce(F.col("items"), F.array()), ZERO_CENTS,
-        lambda acc, x: (acc + F.coalesce(x["item_revenue_in_usd"].cast("decimal(18,2)"), ZERO_CENTS))
+        F.coalesce(F.col("items"), F.array()), zero_cents(),
+        lambda acc, x: (acc + F.coalesce(x["item_revenue_in_usd"].cast("decimal(18,2)"), zero_cents()))
         .cast("decimal(18,2)"))
     return (o.select("transaction_id", "revenue", lines.alias("lines_revenue"))
              .withColumn("diff", (F.col("revenue") - F.col("lines_revenue")).cast("decimal(18,2)"))
@@ -119,11 +121,11 @@ def item_performance(t: ExportTables) -> DataFrame:
         F.when(F.col("event_name") == "view_item_list", 1).otherwise(0).cast("long").alias("impressions"),
         F.when(F.col("event_name") == "view_item", 1).otherwise(0).cast("long").alias("views"),
         F.when(F.col("event_name") == "add_to_cart", F.coalesce("q", zero)).otherwise(zero).alias("cart_units"),
-        zero.alias("units_sold"), ZERO_CENTS.alias("item_revenue"))
+        zero.alias("units_sold"), zero_cents().alias("item_revenue"))
     sales = _order_lines(t).select(
         F.col("it.item_id").alias("item_id"), zero.alias("impressions"), zero.alias("views"),
         zero.alias("cart_units"), F.coalesce(F.col("it.quantity"), zero).alias("units_sold"),
-        F.coalesce(F.col("it.item_revenue_in_usd").cast("decimal(18,2)"), ZERO_CENTS).alias("item_revenue"))
+        F.coalesce(F.col("it.item_revenue_in_usd").cast("decimal(18,2)"), zero_cents()).alias("item_revenue"))
     both = activity.unionByName(sales).where(
         F.col("item_id").isNotNull() & (F.col("item_id") != F.lit("(not set)")))
     per = both.groupBy("item_id").agg(
@@ -143,7 +145,7 @@ def revenue_by_category(t: ExportTables) -> DataFrame:
         "transaction_id",
         F.coalesce(item_category(F.col("it.item_category")), F.lit("unknown")).alias("category"),
         F.coalesce(F.col("it.quantity"), F.lit(0)).cast("long").alias("q"),
-        F.coalesce(F.col("it.item_revenue_in_usd").cast("decimal(18,2)"), ZERO_CENTS).alias("r"))
+        F.coalesce(F.col("it.item_revenue_in_usd").cast("decimal(18,2)"), zero_cents()).alias("r"))
     per_order = lines.groupBy("category", "transaction_id").agg(F.sum("q").alias("q"), F.sum("r").alias("r"))
     per = per_order.groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
