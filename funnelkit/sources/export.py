@@ -12,6 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Schema of the raw export, one row per tracked browser event.
+GA_EVENTS_SCHEMA = (
+    "event_date STRING, event_timestamp TIMESTAMP_NTZ, event_name STRING, "
+    "event_params ARRAY<STRUCT<key: STRING, value: STRUCT<string_value: STRING, int_value: BIGINT, "
+    "double_value: DOUBLE>>>, event_server_timestamp_offset BIGINT, event_bundle_sequence_id BIGINT, "
+    "user_pseudo_id STRING, user_first_touch_timestamp TIMESTAMP_NTZ, "
+    "device STRUCT<category: STRING, mobile_brand_name: STRING, operating_system: STRING, browser: STRING, "
+    "language: STRING>, geo STRUCT<continent: STRING, country: STRING, region: STRING, city: STRING>, "
+    "traffic_source STRUCT<name: STRING, medium: STRING, source: STRING>, stream_id STRING, platform STRING, "
+    "ecommerce STRUCT<transaction_id: STRING, total_item_quantity: BIGINT, unique_items: BIGINT, "
+    "purchase_revenue_in_usd: DOUBLE, shipping_value_in_usd: DOUBLE, tax_value_in_usd: DOUBLE>, "
+    "items ARRAY<STRUCT<item_id: STRING, item_name: STRING, item_brand: STRING, item_variant: STRING, "
+    "item_category: STRING, price_in_usd: DOUBLE, quantity: BIGINT, item_revenue_in_usd: DOUBLE, "
+    "item_list_name: STRING, item_list_index: STRING>>"
+)
+CATEGORY_RULES_SCHEMA = "rule_order BIGINT, pattern STRING, category STRING, enabled BOOLEAN"
+ITEM_CATALOG_SCHEMA = (
+    "item_id STRING, item_name STRING, item_brand STRING, item_category STRING, item_category2 STRING, "
+    "item_variant STRING, price_in_usd DOUBLE, is_active BOOLEAN, updated_at TIMESTAMP_NTZ"
+)
+
+
 def read_ga_events(spark: SparkSession, path: str) -> DataFrame:
     """The raw event export: one row per tracked browser event, nested columns kept."""
     return spark.read.parquet(path)
