@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import frac, pct
 from funnelkit.operators import funnel as fn
-from funnelkit.operators.events import SESSION_KEY, session_events
+from funnelkit.operators.events import SESSION_KEY, enabled_rules, session_events
 from funnelkit.operators.orders import order_value, revenue_orders
 from funnelkit.operators.sequences import lower_quantile
 from funnelkit.operators.sessions import REACHED, EXPLORED, depth_bin, number_bin
@@ -142,6 +142,34 @@ def ctr_by_factor(t: ExportTables) -> DataFrame:
     return c.withColumn("ctr", pct(F.col("click_sessions"), F.col("list_sessions"), 2))
 
 
+def ctr_by_list_category(t: ExportTables) -> DataFrame:
+    """List-to-detail click-through rate per category of the page showing the list.
+
+    A session counts for category X when it has a list view on a page of X, and
+    clicks when any detail view follows its earliest list view of X. The first
+    aggregation, on (session, list category), combines map-side, so a session with
+    millions of rows leaves at most one row per category plus one for its detail
+    views; the session-wide latest detail view is then a window over those few rows.
+    """
+    rules = enabled_rules(t.rules)
+    name = F.col("event_name")
+    is_list = name == F.lit("view_item_list")
+    ev = session_events(t.events.where(name.isin("view_item_list", "view_item")), rules)
+    # List views without a category share the null group with the detail views;
+    # that group only contributes the detail times, so no filter is needed here.
+    per_category = (ev.groupBy(*SESSION_KEY, F.when(is_list, F.col("category")).alias("category"))
+                      .agg(F.min(F.when(is_list, F.col("event_timestamp"))).alias("first_list_ts"),
+                           F.max(F.when(~is_list, F.col("event_timestamp"))).alias("last_detail_ts")))
+    session_detail = F.max("last_detail_ts").over(Window.partitionBy(*SESSION_KEY))
+    listed = (per_category.withColumn("session_detail_ts", session_detail)
+                          .where(F.col("category").isNotNull()))
+    return (listed.groupBy("category")
+                  .agg(F.count(F.lit(1)).cast("long").alias("list_sessions"),
+                       F.count_if(F.col("session_detail_ts") > F.col("first_list_ts")).cast("long")
+                        .alias("click_sessions"))
+                  .withColumn("ctr", pct(F.col("click_sessions"), F.col("list_sessions"), 2)))
+
+
 def aov_by_channel(t: ExportTables) -> DataFrame:
     """Orders, exact revenue and average order value per acquisition medium of the order."""
     return order_value(revenue_orders(t.events), ["channel"])

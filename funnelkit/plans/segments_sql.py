@@ -172,3 +172,28 @@ SELECT f.user_pseudo_id, f.sid AS ga_session_id, f.start_ts, f.first_purchase_ts
 FROM f JOIN k ON k.user_pseudo_id = f.user_pseudo_id AND k.sid = f.sid
 GROUP BY 1, 2, 3, 4
 """
+
+CTR_BY_LIST_CATEGORY_SQL = f"""
+WITH {EV}, {PATH_CATEGORY},
+se AS (
+  SELECT ev.user_pseudo_id, ev.sid, ev.event_name, ev.event_timestamp, pc.category
+  FROM ev LEFT JOIN path_cat pc ON ev.page_path = pc.page_path
+  WHERE ev.user_pseudo_id IS NOT NULL AND ev.sid IS NOT NULL
+),
+lists AS (
+  SELECT user_pseudo_id, sid, category, min(event_timestamp) AS first_list_ts
+  FROM se WHERE event_name = 'view_item_list' AND category IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+details AS (
+  SELECT user_pseudo_id, sid, max(event_timestamp) AS last_detail_ts
+  FROM se WHERE event_name = 'view_item' GROUP BY 1, 2
+),
+c AS (
+  SELECT l.category, count(*)::BIGINT AS list_sessions,
+         count_if(coalesce(d.last_detail_ts > l.first_list_ts, false))::BIGINT AS click_sessions
+  FROM lists l LEFT JOIN details d ON l.user_pseudo_id = d.user_pseudo_id AND l.sid = d.sid
+  GROUP BY l.category
+)
+SELECT category, list_sessions, click_sessions, {pct_sql('click_sessions', 'list_sessions', 2)} AS ctr FROM c
+"""
