@@ -66,16 +66,27 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
     ``events`` are session events (key, ``event_name``, ``event_timestamp``);
     ``sessions`` has one row per session and gives the step-1 count.
+
+    Stage events are first reduced to one row per (session, instant) holding a
+    bit mask of the stages logged at that instant. Repeated rows collapse
+    map-side, the shuffle spreads a busy session by time, and every stage below
+    filters that one aggregate, so its exchange is reused and the export is
+    scanned once.
     """
-    ts = F.col("event_timestamp")
+    names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
+    stage_bit = F.coalesce(*[F.when(F.col("event_name") == F.lit(s), F.lit(1 << k))
+                             for k, s in enumerate(FUNNEL_STAGES, start=1)])
+    marks = (events.where(F.col("event_name").isin(*FUNNEL_STAGES[1:]))
+                   .groupBy(*SESSION_KEY, F.col("event_timestamp").alias("ts"))
+                   .agg(F.bit_or(stage_bit).alias("stages")))
 
-    def stage_events(stage: str) -> DataFrame:
-        return events.where(F.col("event_name") == F.lit(stage)).select(*SESSION_KEY, ts.alias("ts"))
+    def stage_events(k: int) -> DataFrame:
+        return marks.where(F.col("stages").bitwiseAND(F.lit(1 << k)) != F.lit(0)).select(*SESSION_KEY, "ts")
 
-    reached = stage_events(FUNNEL_STAGES[1]).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
+    reached = stage_events(2).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
     levels = [reached]
-    for stage in FUNNEL_STAGES[2:]:
-        nxt = (stage_events(stage).join(reached, SESSION_KEY, "inner")
+    for k in range(3, len(FUNNEL_STAGES) + 1):
+        nxt = (stage_events(k).join(reached, SESSION_KEY, "inner")
                .where(F.col("ts") >= F.col("t"))
                .groupBy(*SESSION_KEY).agg(F.min("ts").alias("t")))
         levels.append(nxt)
@@ -84,7 +95,6 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     for k, lvl in enumerate(levels, start=2):
         parts.append(lvl.agg(F.count(F.lit(1)).cast("long").alias("cnt")).withColumn("step", F.lit(k).cast("long")))
     counts = reduce(DataFrame.unionByName, parts)
-    names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
     return counts.select("step", F.element_at(names, F.col("step").cast("int")).alias("stage"), "cnt")
 
 
