@@ -14,7 +14,7 @@ from funnelkit.operators.sessions import DEPTH_BINS, EXPLORED, INSTANT, REACHED
 from funnelkit.plans import study
 from funnelkit.sources.export import ExportTables
 from funnelkit.sources.summary_csv import read_summary_csv, write_summary_csv
-from funnelkit.sources.workspace import job_dir
+from funnelkit.sources.workspace import job_dir, new_run_dir, remove_run_dir
 
 FUNNEL_REPORT_SCHEMA = ("step bigint, stage string, cnt bigint, prev_cnt bigint, retention_rate double, "
                         "drop_off_rate double, cumulative_rate double")
@@ -114,15 +114,23 @@ STUDY_RESULTS = {
 def study_export(t: ExportTables, out_dir: str | None = None) -> DataFrame:
     """Run the core study and write each result as headed CSV under ``out_dir/<result>``.
 
-    Every result replaces its earlier output (overwrite, never append), so a rerun
-    after a stop completes the missing results and leaves identical files. The
+    The session facts are computed once and stored in a work folder of this run
+    under the shared folder; every result is then derived from that table, and
+    the work folder is removed at the end. Every result replaces its
+    earlier output (overwrite, never append), so a rerun after a stop completes
+    the missing results and leaves identical files. The
     returned table lists each result with the rows written, counted from the files.
     """
     spark = t.events.sparkSession
     out_dir = out_dir or job_dir(spark, "study_export")
-    written = []
-    for name, analysis in STUDY_RESULTS.items():
-        path = os.path.join(out_dir, name)
-        write_summary_csv(analysis(t).coalesce(1), path)
-        written.append((name, spark.read.option("header", True).csv(path).count()))
+    work = new_run_dir(spark, "study_export_sessions")
+    try:
+        stored = study.with_stored_sessions(t, work)
+        written = []
+        for name, analysis in STUDY_RESULTS.items():
+            path = os.path.join(out_dir, name)
+            write_summary_csv(analysis(stored).coalesce(1), path)
+            written.append((name, spark.read.option("header", True).csv(path).count()))
+    finally:
+        remove_run_dir(spark, work)
     return spark.createDataFrame(written, "result string, row_count bigint")

@@ -9,6 +9,7 @@ de-duplication, as repeated rows cannot change a flag.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -33,11 +34,30 @@ FACTORS = ("visit_type", "device", "channel")
 
 
 def facts(t: ExportTables, categories: bool = False, distinct: bool = False) -> DataFrame:
-    """Per-session facts of the export (see ``session_facts``)."""
+    """Per-session facts of the export (see ``session_facts``).
+
+    ``distinct=False`` skips the row de-duplication for callers that only read
+    facts repeated rows cannot change. A stored session table (``t.sessions``) is
+    built from distinct rows with categories, so it serves every caller.
+    """
+    if t.sessions is not None:
+        return t.sessions
     rules = enabled_rules(t.rules) if categories else None
     return session_facts(session_events(t.events, rules, distinct=distinct))
 
 
+def with_stored_sessions(t: ExportTables, path: str) -> ExportTables:
+    """Compute the session facts once, write them as Parquet to ``path`` and read
+    every later analysis from there.
+
+    Several results over one export then scan the raw events once instead of once
+    per result, and the written table cuts the lineage: a lost executor costs a
+    re-read of session files, not a recomputation from the raw export.
+    """
+    facts(t, categories=True, distinct=True).write.mode("overwrite").parquet(path)
+    return replace(t, sessions=t.events.sparkSession.read.parquet(path))
+
+
 def funnel_report(t: ExportTables) -> DataFrame:
     """Seven-stage closed funnel with previous counts, retention, drop-off and cumulative rates."""
     counts = fn.stage_counts(facts(t), "closed")

@@ -56,6 +56,9 @@ class ExportTables:
     events: DataFrame
     rules: DataFrame
     catalog: DataFrame
+    # A stored session table of these events (see ``plans.study.with_stored_sessions``);
+    # when set, analyses read their per-session facts from it instead of the raw events.
+    sessions: DataFrame | None = None
 
 
 def load_export(spark: SparkSession, folder: str) -> ExportTables:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared folder for one job's tables or state."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh, uniquely named folder under the shared folder for one run's work tables."""
+    return job_dir(spark, job, uuid.uuid4().hex)
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_run_dir`` named in this run (through Hadoop's file
+    system API, so it works on any shared storage the cluster uses)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
