@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.rounding import round_half_up
 from funnelkit.functions.text import CLASS_LABELS, caption, map_labels, percent_text, thousands
 from funnelkit.operators.sessions import DEPTH_BINS, EXPLORED, INSTANT, REACHED
+from funnelkit.operators.shares import order_by_key_list
 from funnelkit.plans import study
 from funnelkit.sources.export import ExportTables
 from funnelkit.sources.summary_csv import read_summary_csv, write_summary_csv
@@ -66,11 +67,8 @@ def present_depth_bins(t: ExportTables, fail_type: str = EXPLORED) -> DataFrame:
 
 def segment_display_order(t: ExportTables) -> DataFrame:
     """Class sizes in the fixed display order, with a position; absent classes give nulls."""
-    spark = t.events.sparkSession
-    order = _literal_rows(spark, [(i + 1, c) for i, c in enumerate(DISPLAY_ORDER)],
-                          "position long, session_type string")
-    return order.join(study.segment_report(t), "session_type", "left").select(
-        "position", "session_type", "total_sessions", "percentage")
+    ordered = order_by_key_list(study.segment_report(t), "session_type", DISPLAY_ORDER, t.events.sparkSession)
+    return ordered.select("position", "session_type", "total_sessions", "percentage")
 
 
 def segment_captions(t: ExportTables) -> DataFrame:
