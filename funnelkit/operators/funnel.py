@@ -61,11 +61,12 @@ def stage_counts(facts: DataFrame, mode: str = "closed", group_cols: list[str] |
     return _unpivot_steps(wide, group_cols)
 
 
-def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Sessions per stage under the ``ordered`` rule.
+def ordered_stage_times(events: DataFrame) -> list[DataFrame]:
+    """Each session's chosen event time per stage under the ``ordered`` rule.
 
-    ``events`` are session events (key, ``event_name``, ``event_timestamp``);
-    ``sessions`` has one row per session and gives the step-1 count.
+    ``events`` are session events (key, ``event_name``, ``event_timestamp``).
+    Returns one DataFrame of (key, ``t``) per stage 2..7, holding the sessions that
+    reach it; a session in stage k's table is in every earlier one.
 
     Stage events are first reduced to one row per (session, instant) holding a
     bit mask of the stages logged at that instant. Repeated rows collapse
@@ -73,7 +74,6 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     filters that one aggregate, so its exchange is reused and the export is
     scanned once.
     """
-    names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
     stage_bit = F.coalesce(*[F.when(F.col("event_name") == F.lit(s), F.lit(1 << k))
                              for k, s in enumerate(FUNNEL_STAGES, start=1)])
     marks = (events.where(F.col("event_name").isin(*FUNNEL_STAGES[1:]))
@@ -86,16 +86,30 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     reached = stage_events(2).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
     levels = [reached]
     for k in range(3, len(FUNNEL_STAGES) + 1):
-        nxt = (stage_events(k).join(reached, SESSION_KEY, "inner")
-               .where(F.col("ts") >= F.col("t"))
-               .groupBy(*SESSION_KEY).agg(F.min("ts").alias("t")))
-        levels.append(nxt)
-        reached = nxt
+        reached = (stage_events(k).join(reached, SESSION_KEY, "inner")
+                   .where(F.col("ts") >= F.col("t"))
+                   .groupBy(*SESSION_KEY).agg(F.min("ts").alias("t")))
+        levels.append(reached)
+    return levels
+
+
+def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions per stage under the ``ordered`` rule.
+
+    ``events`` are session events (key, ``event_name``, ``event_timestamp``);
+    ``sessions`` has one row per session and gives the step-1 count.
+    """
     parts = [sessions.agg(F.count(F.lit(1)).cast("long").alias("cnt")).withColumn("step", F.lit(1).cast("long"))]
-    for k, lvl in enumerate(levels, start=2):
+    for k, lvl in enumerate(ordered_stage_times(events), start=2):
         parts.append(lvl.agg(F.count(F.lit(1)).cast("long").alias("cnt")).withColumn("step", F.lit(k).cast("long")))
     counts = reduce(DataFrame.unionByName, parts)
-    return counts.select("step", F.element_at(names, F.col("step").cast("int")).alias("stage"), "cnt")
+    return counts.select("step", stage_name(F.col("step")), "cnt")
+
+
+def stage_name(step: Column) -> Column:
+    """The stage called ``step`` (1-based) of the funnel, as column ``stage``."""
+    names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
+    return F.element_at(names, step.cast("int")).alias("stage")
 
 
 def with_rates(counts: DataFrame, group_cols: list[str] | None = None) -> DataFrame:

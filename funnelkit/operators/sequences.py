@@ -11,6 +11,8 @@ bounded by the key's time span.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from funnelkit.functions.timeutil import epoch_micros
@@ -72,6 +74,14 @@ def gap_sessions(rows: DataFrame, key_col: str, ts_col: str, gap_seconds: int =
                .withColumn("session_seq", F.col("session_seq").cast("long")))
 
 
+def _ceil_share(n: Column, level: float) -> Column:
+    """``ceil(level * n)`` in integer arithmetic, with ``level`` as an exact fraction."""
+    q = Fraction(level).limit_denominator(1_000_000)
+    num, den = F.lit(q.numerator).cast("long"), F.lit(q.denominator).cast("long")
+    top = (n.cast("long") * num + den - F.lit(1)).cast("decimal(38,0)")
+    return F.floor(top / den.cast("decimal(38,0)")).cast("long")
+
+
 def lower_quantile(values: DataFrame, group_cols: list[str], value_col: str, level: float,
                    coarse: float = 1.0) -> DataFrame:
     """Exact lower quantile per group: the smallest v with at least ``level`` of the
@@ -89,8 +99,7 @@ def lower_quantile(values: DataFrame, group_cols: list[str], value_col: str, lev
     whole = Window.partitionBy(*group_cols)
     ranked = (by_bin.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                     .withColumn("n", F.sum("_c").over(whole))
-                    .withColumn("_need", F.ceil(F.lit(level) * F.col("n")).cast("long"))
-                    .withColumn("_need", F.greatest(F.col("_need"), F.lit(1)))
+                    .withColumn("_need", F.greatest(_ceil_share(F.col("n"), level), F.lit(1).cast("long")))
                     .where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_c") < F.col("_need")))
                     .select(*group_cols, "_bin", "n", (F.col("_need") - (F.col("_cum") - F.col("_c"))).alias("_rank")))
     inside = (values.withColumn("_bin", F.floor(v / F.lit(coarse)).cast("long"))

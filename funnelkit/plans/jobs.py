@@ -53,6 +53,8 @@ funnel_by_factor = on_folder(segments.funnel_by_factor)
 daily_funnel = on_folder(segments.daily_funnel)
 ctr_by_factor = on_folder(segments.ctr_by_factor)
 ctr_by_list_category = on_folder(segments.ctr_by_list_category)
+funnel_stage_timing = on_folder(segments.funnel_stage_timing)
+weekly_funnel_trend = on_folder(segments.weekly_funnel_trend)
 aov_by_channel = on_folder(segments.aov_by_channel)
 ab_sample_size_by_channel = on_folder(segments.ab_sample_size_by_channel)
 time_to_purchase = on_folder(segments.time_to_purchase)

@@ -4,10 +4,12 @@ device, visit number, depth and category; funnels and click-through by segment.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.rounding import frac, pct
+from funnelkit.functions.rounding import frac, pct, round_half_up
 from funnelkit.operators import funnel as fn
 from funnelkit.operators.events import SESSION_KEY, enabled_rules, session_events
 from funnelkit.operators.orders import order_value, revenue_orders
@@ -18,7 +20,7 @@ from funnelkit.plans.study import (
     ctr_counts, facts, factor_values, sample_sizes,
 )
 from funnelkit.sources.export import ExportTables
-from funnelkit.functions.timeutil import seconds_between
+from funnelkit.functions.timeutil import epoch_micros, seconds_between
 
 
 def _rate_table(f: DataFrame, key, key_name: str) -> DataFrame:
@@ -170,6 +172,45 @@ def ctr_by_list_category(t: ExportTables) -> DataFrame:
                   .withColumn("ctr", pct(F.col("click_sessions"), F.col("list_sessions"), 2)))
 
 
+def funnel_stage_timing(t: ExportTables) -> DataFrame:
+    """Time each funnel step takes: median and 90th percentile, in seconds.
+
+    Per session, stage 1 is its first event and stages 2..7 are the events the
+    ordered rule chooses; a step's time is from the previous stage's chosen event
+    to its own, over the sessions that reach the step. Quantiles are exact lower
+    quantiles. Every window below runs over at most seven rows per session, and
+    the quantile windows over one-second bins per step.
+    """
+    ev = session_events(t.events)
+    start = ev.groupBy(*SESSION_KEY).agg(F.min("event_timestamp").alias("t"))
+    levels = [start, *fn.ordered_stage_times(ev)]
+    chosen = reduce(DataFrame.unionByName,
+                    [lvl.withColumn("step", F.lit(k).cast("long")) for k, lvl in enumerate(levels, start=1)])
+    by_step = Window.partitionBy(*SESSION_KEY).orderBy("step")
+    gaps = (chosen.withColumn("_prev", F.lag("t").over(by_step))
+                  .where(F.col("step") > 1)
+                  .select("step", (epoch_micros(F.col("t")) - epoch_micros(F.col("_prev"))).alias("micros")))
+    quantiles = [
+        lower_quantile(gaps, ["step"], "micros", level, coarse=1_000_000.0)
+        .select("step", "n", (F.col("micros").cast("double") / F.lit(1_000_000.0)).alias(name))
+        for name, level in (("median_sec", 0.5), ("p90_sec", 0.9))
+    ]
+    return (quantiles[0].join(quantiles[1].drop("n"), "step", "inner")
+                        .select("step", fn.stage_name(F.col("step")), F.col("n").cast("long").alias("sessions"),
+                                "median_sec", "p90_sec"))
+
+
+def weekly_funnel_trend(t: ExportTables) -> DataFrame:
+    """Closed funnel per shop-local week of session start (weeks begin on Monday),
+    with each step's retention and its change from the previous week in points."""
+    week = F.to_date(F.date_trunc("week", F.to_date(F.col("session_day"), "yyyyMMdd")))
+    f = facts(t).withColumn("week_start", week)
+    rated = fn.with_rates(fn.stage_counts(f, "closed", ["week_start"]), ["week_start"])
+    prev_week = F.lag("retention_rate").over(Window.partitionBy("step").orderBy("week_start"))
+    return (rated.withColumn("wow_change_pp", round_half_up(F.col("retention_rate") - prev_week, 2))
+                 .select("week_start", "step", "stage", "cnt", "retention_rate", "wow_change_pp"))
+
+
 def aov_by_channel(t: ExportTables) -> DataFrame:
     """Orders, exact revenue and average order value per acquisition medium of the order."""
     return order_value(revenue_orders(t.events), ["channel"])

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from funnelkit.plans.sql_fragments import (
-    DEV, EV, PATH_CATEGORY, SESS, frac_sql, funnel_rows_sql, param_sql, pct_sql,
+    DEV, EV, PATH_CATEGORY, SESS, STAGES, frac_sql, funnel_rows_sql, param_sql, pct_sql,
 )
-from funnelkit.plans.study_sql import _ORDERS_WITH_REVENUE, _sample_size_sql
+from funnelkit.plans.study_sql import _ORDERED, _ORDERS_WITH_REVENUE, _sample_size_sql
 
 CHANNEL_SESSION_SHARE_SQL = f"""
 WITH {EV}, {SESS},
@@ -197,3 +197,36 @@ c AS (
 )
 SELECT category, list_sessions, click_sessions, {pct_sql('click_sessions', 'list_sessions', 2)} AS ctr FROM c
 """
+
+_STAGE_GAPS = "\n  UNION ALL ".join(
+    f"SELECT {k} AS step, epoch_us(o{k}.t) - epoch_us(o{k-1}.t) AS us "
+    f"FROM o{k} JOIN o{k-1} USING (user_pseudo_id, sid)" for k in range(2, 8))
+
+FUNNEL_STAGE_TIMING_SQL = f"""
+WITH {EV},
+o1 AS (
+  SELECT user_pseudo_id, sid, min(event_timestamp) AS t FROM ev
+  WHERE user_pseudo_id IS NOT NULL AND sid IS NOT NULL GROUP BY 1, 2
+),
+o2 AS (
+  SELECT user_pseudo_id, sid, min(event_timestamp) AS t FROM ev
+  WHERE user_pseudo_id IS NOT NULL AND sid IS NOT NULL AND event_name = 'view_item'
+  GROUP BY 1, 2
+){_ORDERED},
+d AS ({_STAGE_GAPS}),
+r AS (SELECT step, us, row_number() OVER (PARTITION BY step ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY step) AS n FROM d)
+SELECT step::BIGINT AS step, ['{"', '".join(STAGES)}'][step] AS stage, n::BIGINT AS sessions,
+       max(CASE WHEN rn = greatest((n + 1) // 2, 1) THEN us END) / 1000000.0 AS median_sec,
+       max(CASE WHEN rn = greatest((9 * n + 9) // 10, 1) THEN us END) / 1000000.0 AS p90_sec
+FROM r GROUP BY step, n
+"""
+
+WEEKLY_FUNNEL_TREND_SQL = f"""
+WITH {EV}, {SESS},
+ws AS (SELECT date_trunc('week', strptime(session_day, '%Y%m%d'))::DATE AS week_start, * FROM sess),
+{funnel_rows_sql('ws', ['week_start'])}
+SELECT week_start, step, stage, cnt, retention_rate,
+       round(retention_rate - lag(retention_rate) OVER (PARTITION BY step ORDER BY week_start), 2) AS wow_change_pp
+FROM rated
+"""

@@ -178,3 +178,33 @@ def test_summary_csv_round_trip_keeps_text_nulls_and_bins(spark, tmp_path):
     write_summary_csv(df, path)
     back = read_summary_csv(spark, path, "label string, depth_bin string, n bigint, pct double")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_stage_timing_follows_the_ordered_chain(spark):
+    rows = [
+        # session a: start at 0, the cart at 1 precedes the first view (ignored), the view at 2 is chosen
+        event("a", 1, "session_start", 0), event("a", 1, "add_to_cart", 1), event("a", 1, "view_item", 2),
+        event("a", 1, "add_to_cart", 12), event("a", 1, "add_to_cart", 12),
+        # session b: view and cart at the same instant (in order), 4 s after start
+        event("b", 1, "session_start", 0), event("b", 1, "view_item", 4), event("b", 1, "add_to_cart", 4),
+        # session c: never views a product
+        event("c", 1, "session_start", 0), event("c", 1, "add_to_cart", 3),
+    ]
+    got = {r.step: r for r in segments.funnel_stage_timing(tables(spark, rows)).collect()}
+    assert sorted(got) == [2, 3]
+    assert got[2].sessions == 2 and got[2].median_sec == 2.0 and got[2].p90_sec == 4.0
+    assert got[3].sessions == 2 and got[3].median_sec == 0.0 and got[3].p90_sec == 10.0
+
+
+def test_weekly_trend_compares_each_step_with_the_previous_week(spark):
+    rows = [
+        # two sessions in the week of Monday 2025-10-06, one of them views a product
+        event("a", 1, "session_start", 0, date="20251008"), event("a", 1, "view_item", 1, date="20251008"),
+        event("b", 1, "session_start", 0, date="20251012"),
+        # one session the following week, which views a product
+        event("c", 1, "session_start", 0, date="20251013"), event("c", 1, "view_item", 1, date="20251013"),
+    ]
+    got = {(str(r.week_start), r.step): r for r in segments.weekly_funnel_trend(tables(spark, rows)).collect()}
+    assert got[("2025-10-06", 2)].retention_rate == 50.0 and got[("2025-10-06", 2)].wow_change_pp is None
+    assert got[("2025-10-13", 2)].retention_rate == 100.0 and got[("2025-10-13", 2)].wow_change_pp == 50.0
+    assert got[("2025-10-13", 1)].cnt == 1
