@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.params import param_int
+from funnelkit.functions.timeutil import epoch_micros
 from funnelkit.operators.events import SESSION_KEY
 
 FUNNEL_STAGES = [
@@ -73,7 +74,7 @@ def session_facts(events: DataFrame) -> DataFrame:
     Columns: the key, ``start_ts``, ``end_ts``, ``event_cnt`` (rows of the input,
     so pass distinct rows when it matters), ``has_<stage>`` for funnel stages 2-7
     plus ``has_view_item_list``, ``depth``, ``session_number``, ``device``,
-    ``channel``, ``country``, ``session_day``, ``first_list_ts``,
+    ``channel``, ``country``, ``session_day``, ``exit_path``, ``first_list_ts``,
     ``last_detail_ts``, ``engaged``, ``engagement_ms`` and, when the input has a
     ``category`` column, ``categories`` (sorted, distinct, empty if none). Derived:
     ``reached``, ``purchased``, ``fail_type``, ``visit_type``.
@@ -91,6 +92,10 @@ def session_facts(events: DataFrame) -> DataFrame:
         first_value(ts, unknown_if_blank(F.col("traffic_source.medium"))).alias("channel"),
         first_value(ts, unknown_if_blank(F.col("geo.country"))).alias("country"),
         first_value(ts, F.col("event_date")).alias("session_day"),
+        # The last page viewed: latest page view by time, the smallest path among views at that instant.
+        F.min(F.when((name == F.lit("page_view")) & F.col("page_path").isNotNull(),
+                     F.struct((-epoch_micros(ts)).alias("neg_ts"), F.col("page_path").alias("p"))))["p"]
+        .alias("exit_path"),
         F.min(F.when(name == F.lit("view_item_list"), ts)).alias("first_list_ts"),
         F.max(F.when(name == F.lit("view_item"), ts)).alias("last_detail_ts"),
         F.coalesce(F.bool_or(F.col("_engaged")), F.lit(False)).alias("engaged"),

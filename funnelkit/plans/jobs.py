@@ -63,6 +63,7 @@ page_categories = on_folder(navigation.page_categories)
 landing_page_report = on_folder(navigation.landing_page_report)
 page_exit_rates = on_folder(navigation.page_exit_rates)
 top_exit_pages = on_folder(navigation.top_exit_pages)
+exit_pages_by_class = on_folder(navigation.exit_pages_by_class)
 page_transitions = on_folder(navigation.page_transitions)
 page_group_reach_probability = on_folder(navigation.page_group_reach_probability)
 

@@ -15,6 +15,8 @@ from funnelkit.operators.events import (
     SESSION_KEY, distinct_rows, enabled_rules, enrich, first_matching_rule, session_events,
 )
 from funnelkit.operators.sequences import consecutive_pairs
+from funnelkit.operators.shares import share_within
+from funnelkit.plans.study import facts
 from funnelkit.sources.export import ExportTables
 from funnelkit.functions.timeutil import epoch_micros
 
@@ -66,6 +68,19 @@ def page_exit_rates(t: ExportTables) -> DataFrame:
                   .withColumn("exit_rate", pct(F.col("exits"), F.col("view_sessions"), 2)))
 
 
+def exit_pages_by_class(t: ExportTables) -> DataFrame:
+    """Per behaviour class: the page paths its sessions end on, as sessions and as
+    a percentage of the class's sessions with a page view.
+
+    The exit page is a per-session fact, so this is one session aggregation and a
+    small second aggregation by (class, path).
+    """
+    f = facts(t).where(F.col("exit_path").isNotNull())
+    counts = (f.groupBy("fail_type", F.col("exit_path").alias("page_path"))
+               .agg(F.count(F.lit(1)).cast("long").alias("sessions")))
+    return share_within(counts, ["fail_type"], "sessions", "share_pct", 2)
+
+
 def top_exit_pages(t: ExportTables, n: int = 20) -> DataFrame:
     """The ``n`` page paths where most sessions end, ranked (ties by path)."""
     from pyspark.sql import Window

@@ -58,3 +58,18 @@ m AS (SELECT user_pseudo_id, sid,
 SELECT from_path, to_path, count(*)::BIGINT AS moves, count(DISTINCT (user_pseudo_id, sid))::BIGINT AS sessions
 FROM m WHERE from_path IS NOT NULL GROUP BY 1, 2
 """
+
+EXIT_PAGES_BY_CLASS_SQL = f"""
+WITH {EV}, {SESS},
+lp AS (
+  SELECT user_pseudo_id, sid, min({{'n': -epoch_us(event_timestamp), 'p': page_path}}).p AS page_path
+  FROM ev
+  WHERE user_pseudo_id IS NOT NULL AND sid IS NOT NULL AND event_name = 'page_view' AND page_path IS NOT NULL
+  GROUP BY 1, 2
+),
+c AS (SELECT s.fail_type, lp.page_path, count(*)::BIGINT AS sessions
+      FROM lp JOIN sess s USING (user_pseudo_id, sid) GROUP BY 1, 2)
+SELECT fail_type, page_path, sessions,
+       {pct_sql('sessions', 'sum(sessions) OVER (PARTITION BY fail_type)', 2)} AS share_pct
+FROM c
+"""
