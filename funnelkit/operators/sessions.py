@@ -40,6 +40,11 @@ def first_value(ts: Column, value: Column) -> Column:
     return F.min(F.struct(ts.alias("ts"), value.alias("v")))["v"]
 
 
+def is_search_path(path: Column) -> Column:
+    """The shop's site-search results page: ``/search`` or a path below it."""
+    return (path == F.lit("/search")) | path.startswith("/search/")
+
+
 def classify(reached: Column, depth: Column) -> Column:
     """Behaviour class: reached a product detail, else browsed (depth >= 1), else left at once."""
     return (F.when(reached, F.lit(REACHED))
@@ -74,7 +79,7 @@ def session_facts(events: DataFrame) -> DataFrame:
     Columns: the key, ``start_ts``, ``end_ts``, ``event_cnt`` (rows of the input,
     so pass distinct rows when it matters), ``has_<stage>`` for funnel stages 2-7
     plus ``has_view_item_list``, ``depth``, ``session_number``, ``device``,
-    ``channel``, ``country``, ``session_day``, ``exit_path``, ``first_list_ts``,
+    ``channel``, ``country``, ``session_day``, ``exit_path``, ``used_search``, ``first_list_ts``,
     ``last_detail_ts``, ``engaged``, ``engagement_ms`` and, when the input has a
     ``category`` column, ``categories`` (sorted, distinct, empty if none). Derived:
     ``reached``, ``purchased``, ``fail_type``, ``visit_type``.
@@ -96,6 +101,8 @@ def session_facts(events: DataFrame) -> DataFrame:
         F.min(F.when((name == F.lit("page_view")) & F.col("page_path").isNotNull(),
                      F.struct((-epoch_micros(ts)).alias("neg_ts"), F.col("page_path").alias("p"))))["p"]
         .alias("exit_path"),
+        F.coalesce(F.bool_or((name == F.lit("page_view")) & is_search_path(F.col("page_path"))),
+                   F.lit(False)).alias("used_search"),
         F.min(F.when(name == F.lit("view_item_list"), ts)).alias("first_list_ts"),
         F.max(F.when(name == F.lit("view_item"), ts)).alias("last_detail_ts"),
         F.coalesce(F.bool_or(F.col("_engaged")), F.lit(False)).alias("engaged"),

@@ -42,6 +42,7 @@ event_flatten = on_folder(study.event_flatten)
 
 channel_session_share = on_folder(segments.channel_session_share)
 country_conversion = on_folder(segments.country_conversion)
+search_sessions = on_folder(segments.search_sessions)
 returning_user_conversion = on_folder(segments.returning_user_conversion)
 hourly_session_profile = on_folder(segments.hourly_session_profile)
 engagement_by_class = on_folder(segments.engagement_by_class)

@@ -47,6 +47,12 @@ def country_conversion(t: ExportTables) -> DataFrame:
     return _rate_table(facts(t), F.col("country"), "country")
 
 
+def search_sessions(t: ExportTables) -> DataFrame:
+    """Sessions that used site search against those that did not: sessions, reach
+    and purchase rates, to see whether search leads visitors to products."""
+    return _rate_table(facts(t), F.col("used_search"), "used_search")
+
+
 def returning_user_conversion(t: ExportTables) -> DataFrame:
     """Reach and purchase rates by the visitor's session number (1-4, 5+, unknown)."""
     return _rate_table(facts(t), number_bin(F.col("session_number")), "number_bin")

@@ -230,3 +230,19 @@ SELECT week_start, step, stage, cnt, retention_rate,
        round(retention_rate - lag(retention_rate) OVER (PARTITION BY step ORDER BY week_start), 2) AS wow_change_pp
 FROM rated
 """
+
+SEARCH_SESSIONS_SQL = f"""
+WITH {EV}, {SESS},
+srch AS (
+  SELECT user_pseudo_id, sid,
+         coalesce(bool_or(event_name = 'page_view' AND (page_path = '/search' OR starts_with(page_path, '/search/'))),
+                  false) AS used_search
+  FROM ev WHERE user_pseudo_id IS NOT NULL AND sid IS NOT NULL GROUP BY 1, 2
+),
+c AS (SELECT used_search, count(*)::BIGINT AS sessions,
+             count_if(has_view_item)::BIGINT AS reached, count_if(has_purchase)::BIGINT AS purchased
+      FROM sess JOIN srch USING (user_pseudo_id, sid) GROUP BY 1)
+SELECT used_search, sessions, reached, purchased,
+       {pct_sql('reached', 'sessions', 2)} AS reach_rate, {pct_sql('purchased', 'sessions', 2)} AS purchase_rate
+FROM c
+"""
