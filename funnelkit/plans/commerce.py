@@ -89,6 +89,40 @@ def list_position_ctr(t: ExportTables) -> DataFrame:
                   .withColumn("ctr", pct(F.col("clicks"), F.col("impressions"), 2)))
 
 
+def item_list_funnel(t: ExportTables) -> DataFrame:
+    """Per product list (``item_list_name``): what the products it showed went on to do.
+
+    ``impressions`` counts product entries on distinct list-view rows. A shown
+    pair is a (session, product) the list showed; it is clicked (carted) when the
+    session views (adds to cart) that product strictly after the list first showed
+    it. Both sides are reduced to one row per (session, product) before the join,
+    so a busy session is spread over its products.
+    """
+    rows = session_events(t.events.where(F.col("event_name").isin("view_item_list", "view_item", "add_to_cart")),
+                          distinct=True)
+    items = (rows.select(*SESSION_KEY, "event_name", "event_timestamp", F.explode("items").alias("it"))
+                 .where(valid_item(F.col("it.item_id"))))
+    list_name = F.col("it.item_list_name")
+    shown = (items.where((F.col("event_name") == "view_item_list") & list_name.isNotNull()
+                         & (list_name != F.lit("")) & (list_name != F.lit("(not set)")))
+                  .groupBy(list_name.alias("item_list_name"), *SESSION_KEY, F.col("it.item_id").alias("item_id"))
+                  .agg(F.min("event_timestamp").alias("first_shown"),
+                       F.count(F.lit(1)).cast("long").alias("impressions")))
+    acted = (items.where(F.col("event_name") != "view_item_list")
+                  .groupBy(*SESSION_KEY, F.col("it.item_id").alias("item_id"))
+                  .agg(F.max(F.when(F.col("event_name") == "view_item", F.col("event_timestamp"))).alias("last_view"),
+                       F.max(F.when(F.col("event_name") == "add_to_cart", F.col("event_timestamp")))
+                       .alias("last_cart")))
+    joined = shown.join(acted, [*SESSION_KEY, "item_id"], "left")
+    return (joined.groupBy("item_list_name")
+                  .agg(F.sum("impressions").cast("long").alias("impressions"),
+                       F.count(F.lit(1)).cast("long").alias("shown_pairs"),
+                       F.count_if(F.col("last_view") > F.col("first_shown")).cast("long").alias("clicked_pairs"),
+                       F.count_if(F.col("last_cart") > F.col("first_shown")).cast("long").alias("carted_pairs"))
+                  .withColumn("click_rate", pct(F.col("clicked_pairs"), F.col("shown_pairs"), 2))
+                  .withColumn("cart_rate", pct(F.col("carted_pairs"), F.col("shown_pairs"), 2)))
+
+
 def category_funnel(t: ExportTables) -> DataFrame:
     """Per product category: sessions viewing, carting and buying an item of it."""
     it = _session_items(t, ["view_item", "add_to_cart", "purchase"])

@@ -180,3 +180,37 @@ SELECT user_pseudo_id, event_timestamp, {param_sql('ga_session_id', 'int_value')
 FROM p WHERE rn = 1
 """
 
+
+ITEM_LIST_FUNNEL_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ga_events WHERE event_name IN ('view_item_list', 'view_item', 'add_to_cart')),
+si AS (
+  SELECT user_pseudo_id, {param_sql('ga_session_id', 'int_value')} AS sid, event_name, event_timestamp,
+         unnest(items) AS it
+  FROM d WHERE user_pseudo_id IS NOT NULL AND {param_sql('ga_session_id', 'int_value')} IS NOT NULL
+),
+vi AS (SELECT * FROM si WHERE it.item_id IS NOT NULL AND it.item_id NOT IN ('', '(not set)')),
+shown AS (
+  SELECT it.item_list_name AS item_list_name, user_pseudo_id, sid, it.item_id AS item_id,
+         min(event_timestamp) AS first_shown, count(*) AS impressions
+  FROM vi WHERE event_name = 'view_item_list' AND it.item_list_name IS NOT NULL
+    AND it.item_list_name NOT IN ('', '(not set)')
+  GROUP BY 1, 2, 3, 4
+),
+acted AS (
+  SELECT user_pseudo_id, sid, it.item_id AS item_id,
+         max(CASE WHEN event_name = 'view_item' THEN event_timestamp END) AS last_view,
+         max(CASE WHEN event_name = 'add_to_cart' THEN event_timestamp END) AS last_cart
+  FROM vi WHERE event_name <> 'view_item_list' GROUP BY 1, 2, 3
+),
+c AS (
+  SELECT item_list_name, sum(impressions)::BIGINT AS impressions, count(*)::BIGINT AS shown_pairs,
+         count_if(coalesce(last_view > first_shown, false))::BIGINT AS clicked_pairs,
+         count_if(coalesce(last_cart > first_shown, false))::BIGINT AS carted_pairs
+  FROM shown LEFT JOIN acted USING (user_pseudo_id, sid, item_id)
+  GROUP BY 1
+)
+SELECT item_list_name, impressions, shown_pairs, clicked_pairs, carted_pairs,
+       {pct_sql('clicked_pairs', 'shown_pairs', 2)} AS click_rate,
+       {pct_sql('carted_pairs', 'shown_pairs', 2)} AS cart_rate
+FROM c
+"""

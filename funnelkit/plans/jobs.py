@@ -73,6 +73,7 @@ order_revenue_check = on_folder(commerce.order_revenue_check)
 abandoned_cart_items = on_folder(commerce.abandoned_cart_items)
 list_position_ctr = on_folder(commerce.list_position_ctr)
 category_funnel = on_folder(commerce.category_funnel)
+item_list_funnel = on_folder(commerce.item_list_funnel)
 item_performance = on_folder(commerce.item_performance)
 revenue_by_category = on_folder(commerce.revenue_by_category)
 catalog_category_clean = on_folder(commerce.catalog_category_clean)

@@ -208,3 +208,26 @@ def test_weekly_trend_compares_each_step_with_the_previous_week(spark):
     assert got[("2025-10-06", 2)].retention_rate == 50.0 and got[("2025-10-06", 2)].wow_change_pp is None
     assert got[("2025-10-13", 2)].retention_rate == 100.0 and got[("2025-10-13", 2)].wow_change_pp == 50.0
     assert got[("2025-10-13", 1)].cnt == 1
+
+
+def test_item_list_funnel_counts_actions_after_the_first_impression(spark):
+    def shown(item_id, list_name):
+        return (item_id, None, None, None, "Bags", 10.0, None, None, list_name, "1")
+
+    rows = [
+        # p1 is shown twice in "Bags" (one row sent twice), then viewed and carted
+        event("a", 1, "view_item_list", 10, items=[shown("p1", "Bags"), shown("p2", "Bags")]),
+        event("a", 1, "view_item_list", 10, items=[shown("p1", "Bags"), shown("p2", "Bags")]),
+        event("a", 1, "view_item", 20, items=[item("p1")]),
+        event("a", 1, "add_to_cart", 30, items=[item("p1")]),
+        # p2 was viewed only before it was shown
+        event("a", 1, "view_item", 5, items=[item("p2")]),
+        # an entry without a list name is no impression of any list
+        event("b", 1, "view_item_list", 0, items=[shown("p1", "(not set)")]),
+        event("b", 1, "view_item", 1, items=[item("p1")]),
+    ]
+    got = {r.item_list_name: r for r in commerce.item_list_funnel(tables(spark, rows)).collect()}
+    assert list(got) == ["Bags"]
+    r = got["Bags"]
+    assert (r.impressions, r.shown_pairs, r.clicked_pairs, r.carted_pairs) == (2, 2, 1, 1)
+    assert r.click_rate == 50.0 and r.cart_rate == 50.0
