@@ -227,6 +227,46 @@ def catalog_price_drift(t: ExportTables) -> DataFrame:
         F.first("list_price").alias("list_price"))
 
 
+def price_status(shown: Column, listed: Column) -> Column:
+    """``below_list``, ``at_list`` or ``above_list``: the shown price against the list
+    price, with half a cent of tolerance for float noise."""
+    return (F.when(shown < listed - F.lit(0.005), F.lit("below_list"))
+             .when(shown > listed + F.lit(0.005), F.lit("above_list"))
+             .otherwise(F.lit("at_list")))
+
+
+def promotion_conversion(t: ExportTables) -> DataFrame:
+    """Whether a product detail shown below its list price converts better.
+
+    A viewed pair is a (session, catalog product, price status) from detail views
+    with a shown price; it is carted (bought) when the session adds the product
+    to the cart (buys it) strictly after its first such view. Rates are over
+    viewed pairs. Both sides are reduced to one row per (session, product) before
+    the join; the catalog join is left to the planner (a broadcast when small).
+    """
+    rows = session_events(t.events.where(F.col("event_name").isin("view_item", "add_to_cart", "purchase")))
+    items = (rows.select(*SESSION_KEY, "event_name", "event_timestamp", F.explode("items").alias("it"))
+                 .where(valid_item(F.col("it.item_id"))))
+    catalog = t.catalog.select("item_id", F.col("price_in_usd").alias("list_price"))
+    views = (items.where((F.col("event_name") == "view_item") & F.col("it.price_in_usd").isNotNull())
+                  .select(*SESSION_KEY, "event_timestamp", F.col("it.item_id").alias("item_id"),
+                          F.col("it.price_in_usd").alias("price"))
+                  .join(catalog, "item_id", "inner")
+                  .groupBy(*SESSION_KEY, "item_id", price_status(F.col("price"), F.col("list_price")).alias("price_status"))
+                  .agg(F.min("event_timestamp").alias("first_view")))
+    acted = (items.where(F.col("event_name") != "view_item")
+                  .groupBy(*SESSION_KEY, F.col("it.item_id").alias("item_id"))
+                  .agg(F.max(F.when(F.col("event_name") == "add_to_cart", F.col("event_timestamp"))).alias("last_cart"),
+                       F.max(F.when(F.col("event_name") == "purchase", F.col("event_timestamp"))).alias("last_buy")))
+    joined = views.join(acted, [*SESSION_KEY, "item_id"], "left")
+    return (joined.groupBy("price_status")
+                  .agg(F.count(F.lit(1)).cast("long").alias("viewed_pairs"),
+                       F.count_if(F.col("last_cart") > F.col("first_view")).cast("long").alias("carted_pairs"),
+                       F.count_if(F.col("last_buy") > F.col("first_view")).cast("long").alias("bought_pairs"))
+                  .withColumn("cart_rate", pct(F.col("carted_pairs"), F.col("viewed_pairs"), 2))
+                  .withColumn("purchase_rate", pct(F.col("bought_pairs"), F.col("viewed_pairs"), 2)))
+
+
 def first_purchase_per_user(t: ExportTables) -> DataFrame:
     """Each cookie's first purchase: time, session and transaction."""
     p = enrich(t.events.where((F.col("event_name") == "purchase") & F.col("user_pseudo_id").isNotNull()))

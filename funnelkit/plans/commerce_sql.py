@@ -214,3 +214,41 @@ SELECT item_list_name, impressions, shown_pairs, clicked_pairs, carted_pairs,
        {pct_sql('carted_pairs', 'shown_pairs', 2)} AS cart_rate
 FROM c
 """
+
+PROMOTION_CONVERSION_SQL = f"""
+WITH si AS (
+  SELECT user_pseudo_id, {param_sql('ga_session_id', 'int_value')} AS sid, event_name, event_timestamp,
+         unnest(items) AS it
+  FROM ga_events
+  WHERE event_name IN ('view_item', 'add_to_cart', 'purchase')
+    AND user_pseudo_id IS NOT NULL AND {param_sql('ga_session_id', 'int_value')} IS NOT NULL
+),
+vi AS (SELECT * FROM si WHERE it.item_id IS NOT NULL AND it.item_id NOT IN ('', '(not set)')),
+views AS (
+  SELECT user_pseudo_id, sid, vi.it.item_id AS item_id,
+         CASE WHEN vi.it.price_in_usd < c.price_in_usd - 0.005 THEN 'below_list'
+              WHEN vi.it.price_in_usd > c.price_in_usd + 0.005 THEN 'above_list'
+              ELSE 'at_list' END AS price_status,
+         min(event_timestamp) AS first_view
+  FROM vi JOIN item_catalog c ON c.item_id = vi.it.item_id
+  WHERE event_name = 'view_item' AND vi.it.price_in_usd IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+),
+acted AS (
+  SELECT user_pseudo_id, sid, it.item_id AS item_id,
+         max(CASE WHEN event_name = 'add_to_cart' THEN event_timestamp END) AS last_cart,
+         max(CASE WHEN event_name = 'purchase' THEN event_timestamp END) AS last_buy
+  FROM vi WHERE event_name <> 'view_item' GROUP BY 1, 2, 3
+),
+c AS (
+  SELECT price_status, count(*)::BIGINT AS viewed_pairs,
+         count_if(coalesce(last_cart > first_view, false))::BIGINT AS carted_pairs,
+         count_if(coalesce(last_buy > first_view, false))::BIGINT AS bought_pairs
+  FROM views LEFT JOIN acted USING (user_pseudo_id, sid, item_id)
+  GROUP BY 1
+)
+SELECT price_status, viewed_pairs, carted_pairs, bought_pairs,
+       {pct_sql('carted_pairs', 'viewed_pairs', 2)} AS cart_rate,
+       {pct_sql('bought_pairs', 'viewed_pairs', 2)} AS purchase_rate
+FROM c
+"""

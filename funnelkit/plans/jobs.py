@@ -79,6 +79,7 @@ revenue_by_category = on_folder(commerce.revenue_by_category)
 catalog_category_clean = on_folder(commerce.catalog_category_clean)
 items_unknown_to_catalog = on_folder(commerce.items_unknown_to_catalog)
 catalog_price_drift = on_folder(commerce.catalog_price_drift)
+promotion_conversion = on_folder(commerce.promotion_conversion)
 first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
 
 event_validation = on_folder(quality.event_validation)
