@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.plans import cohorts, commerce, estimates, navigation, quality, reports, segments, study
 from funnelkit.sources.export import ExportTables, load_export
+from funnelkit.sources.publish import publish_csv, publish_table
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def on_folder(analysis: Callable[[ExportTables], DataFrame]) -> Job:
-    """Turn an analysis of the export tables into a job over a folder."""
+def on_folder(analysis: Callable[[ExportTables], DataFrame],
+              publish: Callable[[DataFrame, str], DataFrame] | None = None) -> Job:
+    """Turn an analysis of the export tables into a job over a folder.
+
+    With ``publish`` (``publish_table`` or ``publish_csv``) the job writes its
+    result under the shared folder and returns what it wrote, read back.
+    """
 
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return analysis(load_export(spark, folder))
+        result = analysis(load_export(spark, folder))
+        return publish(result, analysis.__name__) if publish else result
 
     run.__name__ = analysis.__name__
     run.__qualname__ = analysis.__name__
@@ -26,18 +33,18 @@ def on_folder(analysis: Callable[[ExportTables], DataFrame]) -> Job:
     return run
 
 
-funnel_report = on_folder(study.funnel_report)
+funnel_report = on_folder(study.funnel_report, publish_csv)
 funnel_counts = on_folder(study.funnel_counts)
 funnel_bottleneck = on_folder(study.funnel_bottleneck)
-segment_report = on_folder(study.segment_report)
-category_demand = on_folder(study.category_demand)
-depth_distribution = on_folder(study.depth_distribution)
-external_factors = on_folder(study.external_factors)
+segment_report = on_folder(study.segment_report, publish_csv)
+category_demand = on_folder(study.category_demand, publish_csv)
+depth_distribution = on_folder(study.depth_distribution, publish_csv)
+external_factors = on_folder(study.external_factors, publish_csv)
 group_gap = on_folder(study.group_gap)
-baseline_ctr = on_folder(study.baseline_ctr)
-average_order_value = on_folder(study.average_order_value)
+baseline_ctr = on_folder(study.baseline_ctr, publish_csv)
+average_order_value = on_folder(study.average_order_value, publish_csv)
 ab_sample_size = on_folder(study.ab_sample_size)
-session_rollup = on_folder(study.session_rollup)
+session_rollup = on_folder(study.session_rollup, publish_table)
 event_flatten = on_folder(study.event_flatten)
 
 channel_session_share = on_folder(segments.channel_session_share)
@@ -50,13 +57,13 @@ category_demand_by_device = on_folder(segments.category_demand_by_device)
 session_duration_by_class = on_folder(segments.session_duration_by_class)
 depth_vs_reach = on_folder(segments.depth_vs_reach)
 category_reach_rate = on_folder(segments.category_reach_rate)
-funnel_by_factor = on_folder(segments.funnel_by_factor)
+funnel_by_factor = on_folder(segments.funnel_by_factor, publish_csv)
 daily_funnel = on_folder(segments.daily_funnel)
 ctr_by_factor = on_folder(segments.ctr_by_factor)
 ctr_by_list_category = on_folder(segments.ctr_by_list_category)
 funnel_stage_timing = on_folder(segments.funnel_stage_timing)
 weekly_funnel_trend = on_folder(segments.weekly_funnel_trend)
-aov_by_channel = on_folder(segments.aov_by_channel)
+aov_by_channel = on_folder(segments.aov_by_channel, publish_csv)
 ab_sample_size_by_channel = on_folder(segments.ab_sample_size_by_channel)
 time_to_purchase = on_folder(segments.time_to_purchase)
 
@@ -68,7 +75,7 @@ exit_pages_by_class = on_folder(navigation.exit_pages_by_class)
 page_transitions = on_folder(navigation.page_transitions)
 page_group_reach_probability = on_folder(navigation.page_group_reach_probability)
 
-order_table = on_folder(commerce.order_table)
+order_table = on_folder(commerce.order_table, publish_table)
 order_revenue_check = on_folder(commerce.order_revenue_check)
 abandoned_cart_items = on_folder(commerce.abandoned_cart_items)
 list_position_ctr = on_folder(commerce.list_position_ctr)
@@ -82,13 +89,13 @@ catalog_price_drift = on_folder(commerce.catalog_price_drift)
 promotion_conversion = on_folder(commerce.promotion_conversion)
 first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
 
-event_validation = on_folder(quality.event_validation)
+event_validation = on_folder(quality.event_validation, publish_table)
 duplicate_rate_by_date = on_folder(quality.duplicate_rate_by_date)
 late_arrival_report = on_folder(quality.late_arrival_report)
 daily_event_counts = on_folder(quality.daily_event_counts)
-heavy_cookies = on_folder(quality.heavy_cookies)
+heavy_cookies = on_folder(quality.heavy_cookies, publish_table)
 funnel_without_heavy_cookies = on_folder(quality.funnel_without_heavy_cookies)
-cookie_summary = on_folder(quality.cookie_summary)
+cookie_summary = on_folder(quality.cookie_summary, publish_table)
 event_scan_period = on_folder(quality.event_scan_period)
 purchase_events = on_folder(quality.purchase_events)
 events_with_class = on_folder(quality.events_with_class)
