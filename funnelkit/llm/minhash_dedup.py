@@ -92,6 +92,31 @@ def _confirm_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([found["a"], found["b"]], ["a", "b"])
 
 
+def _confirm_block(rows: pa.Table) -> pa.Table:
+    """Links from the searched documents of a block to other components, one to each.
+
+    All sets of the block are sorted together, so a search costs as much as it finds."""
+    searched = np.array(rows["searched"].to_pylist())
+    ids, components = rows["id"].to_numpy(), rows["component_id"].to_numpy()
+    sets = [shingle_set(t.as_py()) for t in rows["text"]]
+    others = np.flatnonzero(~searched)
+    sizes = np.array([len(sets[i]) for i in others])
+    values = np.concatenate([sets[i] for i in others]) if len(others) else np.zeros(0, np.uint64)
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(others)), sizes)[order]
+    links = []
+    for i in np.flatnonzero(searched):
+        start, end = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
+        length = end - start
+        at = np.repeat(start - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
+        common = np.bincount(owner[at], minlength=len(others))
+        linked = (100 * common >= SIMILARITY * (len(sets[i]) + sizes - common)) & (components[others] != components[i])
+        _, one = np.unique(components[others[linked]], return_index=True)
+        links += [(ids[i], b) for b in ids[others[linked]][one]]
+    a, b = zip(*links) if links else ([], [])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The component of near duplicates that each document belongs to.
 
@@ -124,7 +149,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
         return stored(full.select("a", "b", "text_a", "text_b").mapInArrow(_confirm_texts, "a long, b long"), "near_copies")
 
-    found = linked_within_groups(chosen.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id")), confirm)
+    def confirm_blocks(rows: DataFrame) -> DataFrame:
+        full = rows.join(texts.withColumnRenamed("doc_id", "id"), "id")
+        return full.groupBy("key", "block").applyInArrow(_confirm_block, "a long, b long")
+
+    members = chosen.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"))
+    found = linked_within_groups(members, confirm, confirm_blocks)
     return _members(described, classes, found)
 
 

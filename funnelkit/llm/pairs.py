@@ -12,17 +12,22 @@ from funnelkit.llm.tables import stored
 
 #: Groups up to this size are compared pair by pair; larger ones first with their smallest id.
 SMALL_GROUP = 8
+#: Rows of either kind that are compared in one task.
+BLOCK = 500
 
 
-def linked_within_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of the links that ``confirm`` finds between rows with a common key.
+def linked_within_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                         confirm_blocks: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the links between rows with a common key.
 
     ``members`` has the columns key and id. ``confirm`` takes distinct pairs a < b and
     returns those that are linked. In a large group each id is first tried with the
-    smallest one only. What that leaves in other components is then tried with every
-    member outside its own component, so every link between components is found, while
-    a group of near copies costs one pair for each member. Returns id and component_id as
-    ``connected_components`` does.
+    smallest one only, so that a group of near copies costs one pair for each member.
+    What this leaves apart from the smallest id's component is then tried with the whole
+    group, block by block: ``confirm_blocks`` takes rows of key, block, searched (is the
+    row tried with the others of its block?), id and component_id, and returns links a, b
+    between components. So no link between components is lost, and pairs that aren't
+    linked are never written. Returns id and component_id as ``connected_components`` does.
     """
     groups = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
               .where("n > 1"))
@@ -34,16 +39,25 @@ def linked_within_groups(members: DataFrame, confirm: Callable[[DataFrame], Data
                     .select(F.col("first").alias("a"), F.col("id").alias("b"))).distinct())
     found = connected_components(confirm(pairs))
 
-    large = shared.where(F.col("n") > SMALL_GROUP).select("key", "id", "first")
-    placed = stored(_with_component(large, found), "placed_members")
-    main = placed.where(F.col("id") == F.col("first")).select("key", F.col("component_id").alias("main"))
-    apart = placed.join(main.distinct(), "key").where(F.col("component_id") != F.col("main"))
-    apart = stored(apart.select("key", F.col("id").alias("x"), F.col("component_id").alias("x_component")), "members_apart")
+    placed = stored(_with_component(shared.where(F.col("n") > SMALL_GROUP), found), "placed_members")
+    main = placed.where(F.col("id") == F.col("first")).select("key", F.col("component_id").alias("main")).distinct()
+    apart = stored(placed.join(main, "key").where(F.col("component_id") != F.col("main")), "members_apart")
     if apart.isEmpty():
         return found
-    rest = (apart.join(placed, "key").where(F.col("x_component") != F.col("component_id"))
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    return connected_components(confirm(rest).select("a", "b").union(found))
+    left = stored(apart.groupBy("key").agg(F.count(F.lit(1)).alias("n_apart")), "groups_apart")
+    blocks = (_dealt(apart.join(left, "key"), "n_apart", "n", True)
+              .union(_dealt(placed.join(left, "key"), "n", "n_apart", False)))
+    return connected_components(confirm_blocks(blocks).union(found))
+
+
+def _dealt(rows: DataFrame, own: str, other: str, searched: bool) -> DataFrame:
+    """Deal rows into blocks of their own kind, each of which meets every block of the other kind."""
+    mine = F.pmod(F.xxhash64("id"), F.ceil(F.col(own) / BLOCK)).cast("int")
+    theirs = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / BLOCK).cast("int") - 1))
+    dealt = rows.select("key", mine.alias("mine"), theirs.alias("theirs"), "id", "component_id")
+    first, second = ("mine", "theirs") if searched else ("theirs", "mine")
+    return dealt.select("key", F.struct(F.col(first).alias("x"), F.col(second).alias("y")).alias("block"),
+                        F.lit(searched).alias("searched"), "id", "component_id")
 
 
 def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
