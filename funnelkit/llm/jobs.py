@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm import exact_dedup, minhash_dedup, mixing, packing, quality, sharding
+from funnelkit.llm import (
+    embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
+)
 from funnelkit.llm.tables import read_table
 
 #: Output shards of the sharding and mixing jobs.
@@ -46,6 +48,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of ``embeddings`` with a cosine of at least 0.9."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, by pattern and by character models.
+
+    base_sha256 is a digest of the spans that the patterns find, to compare runs by.
+    """
+    found = secret_scan.secrets(read_table(spark, folder, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    count = {k: F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.PATTERNS}
+    return found.select("doc_id", *count.values(), F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return minhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
