@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words that a Python worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordTokenizer:
