@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Lines that start with ``>`` are quoted, once for each mark. With one mark taken away,
-what a reply quotes is the message that it answers, quotes included; its outermost level
-alone is what that message's author wrote. Both are normalised and hashed, and the hashes
-are joined to those of all messages. The links then give each message its conversation
+what a reply quotes is the message that it answers. That message's own words and what it
+quotes itself tell it from others that say the same; its own words alone do where deeper
+quotes were cut. Both are normalised and hashed, and the hashes are joined to those of all
+messages. The links then give each message its conversation
 and its place there, and the quotes are dropped.
 """
 
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.tables import stored
 
-_MARK = r"^[ \t]*>[ ]?"
-
 
 def _digest(lines: Column) -> Column:
     """Hash of the words of some lines with their quote marks; null if there are no words."""
@@ -30,10 +29,11 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
         lines, lambda x: F.regexp_replace(x, r"^([ \t]*>)+[ \t]*", F.repeat(F.lit(">"), F.length(F.regexp_replace(F.regexp_extract(x, r"^([ \t]*>)*", 0), r"[^>]", "")))))
         .alias("lines"))
     own = F.filter("lines", lambda x: ~x.startswith(">"))
+    shallow = lambda lines: F.filter(lines, lambda x: ~x.startswith(">>"))
     quoted = F.transform(F.filter("lines", lambda x: x.startswith(">")), lambda x: F.substr(x, F.lit(2)))
     return parsed.select("message_id", F.trim(F.array_join(own, "\n")).alias("text"),
-                         _digest(F.col("lines")).alias("whole"), _digest(own).alias("written"),
-                         _digest(quoted).alias("quoted_whole"), _digest(F.filter(quoted, lambda x: ~x.startswith(">"))).alias("quoted_written"))
+                         _digest(shallow("lines")).alias("whole"), _digest(own).alias("written"),
+                         _digest(shallow(quoted)).alias("quoted_whole"), _digest(F.filter(quoted, lambda x: ~x.startswith(">"))).alias("quoted_written"))
 
 
 def _earliest(parsed: DataFrame, digest: str) -> DataFrame:
@@ -46,8 +46,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """Each message without its quotes, placed in its conversation.
 
     ``messages`` has message_id (in the order of sending) and text. A message answers the
-    earliest one whose whole text it quotes or, failing that, whose own words it quotes
-    outermost; only messages before it count. Returns conversation_id (the message_id
+    earliest one whose own words and quotes it quotes or, failing that, whose own words; only messages before it count. Returns conversation_id (the message_id
     that began it), depth (0 for that one, one more for each reply), message_id,
     parent_id and text, one row per input row. Messages without quotes, or whose quotes
     are found nowhere, begin a conversation; so do null and empty texts. Rows without
@@ -59,14 +58,14 @@ def build_conversations(messages: DataFrame) -> DataFrame:
                     .join(_earliest(parsed, "written"), "quoted_written", "left")
                     .select("message_id", "text", F.coalesce(*earlier).alias("parent_id")), "linked_messages")
 
-    # Each round doubles how far back a message sees, until all see the beginning.
-    seen = linked.where("message_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("ancestor"))
-    seen = stored(seen.select("message_id", F.coalesce("ancestor", "message_id").alias("ancestor"),
-                              F.col("ancestor").isNotNull().cast("long").alias("depth")), "ancestors")
-    while True:
-        above = seen.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        if seen.join(above.where("more > 0"), "ancestor", "left_semi").isEmpty():
-            break
-        seen = stored(seen.join(above, "ancestor").select("message_id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth")), "ancestors")
+    # Each round doubles how far back a message sees, until all see the beginning. Only
+    # messages that don't see it yet are looked up.
+    first = linked.where("message_id is not null").groupBy("message_id").agg(F.min("parent_id").alias("parent"))
+    seen = stored(first.select("message_id", F.coalesce("parent", "message_id").alias("ancestor"),
+                               F.col("parent").isNotNull().cast("long").alias("depth"), F.col("parent").isNotNull().alias("open")), "ancestors")
+    while not seen.where("open").isEmpty():
+        above = seen.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"), F.col("open").alias("still"))
+        further = seen.where("open").join(above, "ancestor").select("message_id", F.col("next").alias("ancestor"), F.col("depth") + F.col("more"), "still")
+        seen = stored(seen.where("not open").union(further), "ancestors")
     return linked.join(seen, "message_id", "left").select(
         F.col("ancestor").alias("conversation_id"), "depth", "message_id", "parent_id", "text")
