@@ -45,10 +45,10 @@ def is_search_path(path: Column) -> Column:
     return (path == F.lit("/search")) | path.startswith("/search/")
 
 
-def classify(reached: Column, depth: Column) -> Column:
-    """Behaviour class: reached a product detail, else browsed (depth >= 1), else left at once."""
+def classify(reached: Column, browsed: Column) -> Column:
+    """Behaviour class: reached a product detail, else browsed (viewed a page), else left at once."""
     return (F.when(reached, F.lit(REACHED))
-             .when(depth >= 1, F.lit(EXPLORED))
+             .when(browsed, F.lit(EXPLORED))
              .otherwise(F.lit(INSTANT)))
 
 
@@ -78,7 +78,7 @@ def session_facts(events: DataFrame) -> DataFrame:
 
     Columns: the key, ``start_ts``, ``end_ts``, ``event_cnt`` (rows of the input,
     so pass distinct rows when it matters), ``has_<stage>`` for funnel stages 2-7
-    plus ``has_view_item_list``, ``depth``, ``session_number``, ``device``,
+    plus ``has_view_item_list``, ``depth``, ``browsed``, ``session_number``, ``device``,
     ``channel``, ``country``, ``session_day``, ``exit_path``, ``used_search``, ``first_list_ts``,
     ``last_detail_ts``, ``engaged``, ``engagement_ms`` and, when the input has a
     ``category`` column, ``categories`` (sorted, distinct, empty if none). Derived:
@@ -92,6 +92,8 @@ def session_facts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("event_cnt"),
         *[F.coalesce(F.bool_or(name == F.lit(s)), F.lit(False)).alias(f"has_{s}") for s in FUNNEL_STAGES[1:]],
         F.count_distinct(F.when(name == F.lit("page_view"), F.col("page_path"))).alias("depth"),
+        # Tells the class without the distinct count, which then drops out of plans that don't return it.
+        F.coalesce(F.bool_or((name == F.lit("page_view")) & F.col("page_path").isNotNull()), F.lit(False)).alias("browsed"),
         F.min("ga_session_number").alias("session_number"),
         first_value(ts, unknown_if_blank(F.col("device.category"))).alias("device"),
         first_value(ts, unknown_if_blank(F.col("traffic_source.medium"))).alias("channel"),
@@ -119,7 +121,7 @@ def session_facts(events: DataFrame) -> DataFrame:
     return (facts
             .withColumn("reached", F.col("has_view_item"))
             .withColumn("purchased", F.col("has_purchase"))
-            .withColumn("fail_type", classify(F.col("reached"), F.col("depth")))
+            .withColumn("fail_type", classify(F.col("reached"), F.col("browsed")))
             .withColumn("visit_type", visit_type(F.col("session_number"))))
 
 

@@ -30,7 +30,7 @@ def clean_label(c: Column) -> Column:
 
 def item_category(c: Column) -> Column:
     """Product category of an items entry: trimmed, lower-cased; null if empty or ``(not set)``."""
-    s = F.lower(F.trim(c))
+    s = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return F.when(c.isNull() | (s == F.lit("")) | (s == F.lit("(not set)")), F.lit(None).cast("string")).otherwise(s)
 
 

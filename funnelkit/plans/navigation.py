@@ -142,9 +142,6 @@ def page_group_moves(t: ExportTables) -> DataFrame:
 # Ship this module's code with the pandas task instead of requiring the package on workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The chain has one state per page group, so it is bounded by the category rules.
-MAX_STATES = 5000
-
 _REACH_SCHEMA = T.StructType([
     T.StructField("page_group", T.StringType()),
     T.StructField("moves_out", T.LongType()),
@@ -158,8 +155,6 @@ def _absorb(pdf):
     import pandas as pd
 
     states = sorted(set(pdf["src"]) - {PRODUCT, EXIT})
-    if len(states) > MAX_STATES:
-        raise ValueError("too many page groups for the reach chain")
     idx = {s: i for i, s in enumerate(states)}
     n = len(states)
     out_total = pdf.groupby("src")["moves"].sum()

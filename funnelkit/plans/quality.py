@@ -91,9 +91,10 @@ def daily_event_counts(t: ExportTables) -> DataFrame:
         F.count_distinct(session).cast("long").alias("sessions"))
 
 
-def _cookie_rows(t: ExportTables) -> DataFrame:
+def _cookie_rows(t: ExportTables, distinct: bool = True) -> DataFrame:
     c = F.col("user_pseudo_id")
-    return enrich(distinct_rows(t.events.where(c.isNotNull() & (c != F.lit("")))))
+    rows = t.events.where(c.isNotNull() & (c != F.lit("")))
+    return enrich(distinct_rows(rows) if distinct else rows)
 
 
 def heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
@@ -117,11 +118,8 @@ def heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
 
 
 def funnel_without_heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
-    """The closed funnel with rates after removing every row of heavy cookies.
-
-    The heavy list has at most ``1 / min_share`` rows, so broadcasting it is bounded.
-    """
-    heavy = F.broadcast(heavy_cookies(t, min_share).select("user_pseudo_id"))
+    """The closed funnel with rates after removing every row of heavy cookies."""
+    heavy = heavy_cookies(t, min_share).select("user_pseudo_id")
     kept = t.events.join(heavy, "user_pseudo_id", "left_anti")
     f = session_facts(session_events(kept))
     return fn.with_rates(fn.stage_counts(f, "closed")).select(*fn.REPORT_COLUMNS)
@@ -134,13 +132,15 @@ def cookie_summary(t: ExportTables) -> DataFrame:
         F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
         F.count(F.lit(1)).cast("long").alias("events"),
         F.min("user_first_touch_timestamp").alias("first_touch"))
-    sessions = (rows.where(F.col("ga_session_id").isNotNull())
+    # Repeated rows change neither sessions nor orders, so these read the log as it is.
+    raw = _cookie_rows(t, distinct=False)
+    sessions = (raw.where(F.col("ga_session_id").isNotNull())
                     .groupBy("user_pseudo_id", "ga_session_id")
                     .agg(F.bool_or(F.col("event_name") == "view_item").alias("reached"))
                     .groupBy("user_pseudo_id")
                     .agg(F.count(F.lit(1)).cast("long").alias("sessions"),
                          F.count_if("reached").cast("long").alias("reached_sessions")))
-    purchases = rows.where((F.col("event_name") == "purchase") & valid_transaction(F.col("transaction_id")))
+    purchases = raw.where((F.col("event_name") == "purchase") & valid_transaction(F.col("transaction_id")))
     rev = F.col("ecommerce.purchase_revenue_in_usd")
     per_order = purchases.groupBy("user_pseudo_id", "transaction_id").agg(
         F.min(F.when(rev.isNotNull(), F.struct(F.col("event_timestamp").alias("ts"), (-rev).alias("neg"))))

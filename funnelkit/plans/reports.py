@@ -91,7 +91,7 @@ def compared_sessions(t: ExportTables) -> DataFrame:
 def summary_csv_roundtrip(t: ExportTables, folder: str | None = None) -> DataFrame:
     """The funnel report written as headed CSV and read back with its explicit schema."""
     spark = t.events.sparkSession
-    path = folder or job_dir(spark, "summary_csv_roundtrip", "funnel_report")
+    path = folder or new_run_dir(spark, "summary_csv_roundtrip")
     write_summary_csv(study.funnel_report(t), path)
     return read_summary_csv(spark, path, FUNNEL_REPORT_SCHEMA)
 
@@ -128,7 +128,7 @@ def study_export(t: ExportTables, out_dir: str | None = None) -> DataFrame:
         for name, analysis in STUDY_RESULTS.items():
             path = os.path.join(out_dir, name)
             write_summary_csv(analysis(stored).coalesce(1), path)
-            written.append((name, spark.read.option("header", True).csv(path).count()))
+            written.append((name, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()))
     finally:
         remove_run_dir(spark, work)
     return spark.createDataFrame(written, "result string, row_count bigint")

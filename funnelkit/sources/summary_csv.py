@@ -18,6 +18,9 @@ def write_summary_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None
        .option("encoding", "UTF-8")
        .option("nullValue", "")
        .option("emptyValue", '""')
+       .option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -28,6 +31,11 @@ def read_summary_csv(spark: SparkSession, path: str, schema: StructType | str) -
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("nullValue", "")
+            .option("emptyValue", "")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .csv(path))

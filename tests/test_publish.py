@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 
+from funnelkit.sources.summary_csv import read_summary_csv, write_summary_csv
 from funnelkit.plans import jobs, study
 from funnelkit.sources.export import load_export
 from funnelkit.sources.workspace import shared_dir
@@ -37,3 +38,11 @@ def test_tables_are_written_as_parquet_and_runs_do_not_share_output(spark, data_
     _written_under(first, "session_rollup", spark)
     assert set(first.inputFiles()).isdisjoint(second.inputFiles())
     assert rows_of(first) == rows_of(second)
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    """Padding, line breaks, quotes, backslashes and nulls survive; the values are made up for the test."""
+    rows = [(1, " cpc "), (2, "cpc"), (3, "a\nb"), (4, 'say "hi"'), (5, "back\\slash\\"), (6, None), (7, 'a\\"b, c'), (8, "\ttab ")]
+    path = str(tmp_path / "csv")
+    write_summary_csv(spark.createDataFrame(rows, "id int, value string"), path)
+    assert sorted(map(tuple, read_summary_csv(spark, path, "id int, value string").collect())) == rows
