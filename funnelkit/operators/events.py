@@ -20,10 +20,6 @@ from funnelkit.functions.rounding import to_cents
 
 SESSION_KEY = ["user_pseudo_id", "ga_session_id"]
 
-# More enabled rules than this is a configuration error, not a lookup table; the
-# rules are compiled into one first-match expression, so their number is bounded.
-MAX_CATEGORY_RULES = 2000
-
 _RULE_TYPE = T.StructType([
     T.StructField("rule_order", T.LongType()),
     T.StructField("category", T.StringType()),
@@ -46,16 +42,13 @@ class CategoryRule:
 def enabled_rules(rules: DataFrame) -> list[CategoryRule]:
     """The enabled category rules in priority order (lowest ``rule_order`` first).
 
-    The rules table is configuration, so it is read to the driver once, behind a
-    size check, and compiled into a column expression.
+    The rules table is configuration, so it is read to the driver once and compiled
+    into a column expression.
     """
     rows = (rules.where(F.col("enabled"))
                  .select(F.col("rule_order").cast("long"), "pattern", "category")
                  .orderBy("rule_order")
-                 .limit(MAX_CATEGORY_RULES + 1)
                  .collect())
-    if len(rows) > MAX_CATEGORY_RULES:
-        raise ValueError(f"more than {MAX_CATEGORY_RULES} enabled category rules")
     return [CategoryRule(int(r.rule_order), r.pattern, r.category) for r in rows]
 
 
