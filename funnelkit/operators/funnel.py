@@ -11,9 +11,8 @@ Open and closed counts come from per-session flags (one partial-aggregating
 ``groupBy``). The ordered rule is evaluated greedily, stage by stage: a session's
 earliest usable event of stage k is the earliest one at or after its chosen event
 of stage k-1. Each stage is one equi-join of that stage's events with one
-threshold row per session, then a ``min`` — no per-session arrays, so a session
-with millions of events is split by adaptive skew-join handling instead of being
-gathered into one task.
+threshold row per session, then a ``min``, without arrays per session. The events of
+one session still meet in one task, which streams over them.
 """
 
 from __future__ import annotations
