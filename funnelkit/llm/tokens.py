@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-#: Words that a Python worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 600_000
+#: Words that a Python worker remembers; bounds its memory.
+REMEMBERED_WORDS = 1_200_000
 
 
 class WordTokenizer:
@@ -38,8 +39,9 @@ class WordTokenizer:
         words = text.lower().split()
         new = set(words).difference(self._ids)
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
-            self._ids.clear()
-            new = set(words)
+            # Common words are met first, so the older half is worth keeping.
+            self._ids = dict(islice(self._ids.items(), REMEMBERED_WORDS // 2))
+            new = set(words).difference(self._ids)
         self._learn(new)
         return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.uint32)
 
