@@ -7,6 +7,7 @@ tests, is a scratch folder created and set.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -26,6 +27,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, full path)`` of a file or folder on any storage that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hpath)
+
+
+def source_key(spark: SparkSession, source: str) -> str:
+    """A short name for an input folder, the same from every working folder."""
+    return hashlib.sha1(hadoop_path(spark, source)[1].toString().encode("utf-8")).hexdigest()[:16]
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared folder for one job's tables or state."""
     return os.path.join(shared_dir(spark), *parts)
@@ -39,6 +52,5 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def remove_run_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``new_run_dir`` named in this run (through Hadoop's file
     system API, so it works on any shared storage the cluster uses)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, full = hadoop_path(spark, path)
+    fs.delete(full, True)

@@ -4,7 +4,6 @@ session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,14 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.events import enabled_rules
 from funnelkit.sources.export import load_export
-from funnelkit.sources.workspace import job_dir
+from funnelkit.sources.workspace import hadoop_path, job_dir, source_key
 from funnelkit.streaming.sessions import OrderUpkeep, SessionUpkeep
+from funnelkit.streaming.store import BATCH, VersionedTable, store_path
 
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """State folder of ``job`` for one input ``source`` (inputs never share state)."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, job, digest)
+    return job_dir(spark, job, source_key(spark, source))
 
 
 def stream_export(spark: SparkSession, events_path: str, checkpoint: str, handle_batch,
@@ -35,10 +34,11 @@ def stream_export(spark: SparkSession, events_path: str, checkpoint: str, handle
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = events_path
-    if os.path.isfile(events_path):
-        # A stream source is a folder; a single local file is streamed from its folder by name.
-        source = os.path.dirname(events_path)
-        reader = reader.option("pathGlobFilter", os.path.basename(events_path))
+    fs, full = hadoop_path(spark, events_path)
+    if fs.exists(full) and fs.getFileStatus(full).isFile():
+        # A stream source is a folder; a single file is streamed from its folder by name.
+        source = full.getParent().toString()
+        reader = reader.option("pathGlobFilter", full.getName())
     query = (reader.parquet(source).writeStream
              .foreachBatch(handle_batch)
              .option("checkpointLocation", checkpoint)
@@ -78,16 +78,29 @@ def streaming_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def sessions_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The session table kept current by loading the export one month of export days at a time.
 
-    Each calendar month of ``event_date`` is one export batch (batch ids in month
-    order); late rows in a later month update sessions stored by earlier ones.
-    Reloading a month replaces its own version only.
+    A month's row count and digest are recorded once it is loaded. Later calls load only
+    months that are new or have changed, each as a new batch; the rows that a changed
+    month repeats collapse. Late rows update the sessions stored by earlier batches.
     """
     t = load_export(spark, folder)
     root = state_root(spark, "sessions_incremental_merge", folder)
     upkeep = SessionUpkeep(spark, root, enabled_rules(t.rules), daily=False)
-    month = F.substring(F.col("event_date"), 1, 6)
-    # Export months are few (bounded by the calendar), so their list is read to the driver.
-    months = [r[0] for r in t.events.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for i, m in enumerate(months):
-        upkeep.load_batch(t.events.where(month == F.lit(m)), i)
+    loads = VersionedTable(spark, store_path(root, "loads"), ["month"])
+    month = F.substring("event_date", 1, 6)
+    digest = F.sum(F.xxhash64(*t.events.columns).cast("decimal(38,0)")).cast("string")
+    months = t.events.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
+    # Both lists have a few rows for each month of the calendar.
+    done = loads.versions()
+    recorded = done.select("month", "rows", "digest", BATCH).collect() if done is not None else []
+    known = {tuple(r)[:3] for r in recorded}
+    batch_id = max((r[BATCH] for r in recorded), default=-1) + 1
+    for part in months.orderBy("month").collect():
+        if tuple(part) in known:
+            continue
+        rows = t.events.where(month.eqNullSafe(F.lit(part.month)))
+        if part.month is not None:
+            rows = rows.where(F.col("event_date").startswith(part.month))  # reaches the Parquet scan
+        upkeep.load_batch(rows, batch_id)
+        loads.write(spark.createDataFrame([part], months.schema), batch_id)
+        batch_id += 1
     return upkeep.session_table()

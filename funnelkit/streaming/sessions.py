@@ -20,6 +20,7 @@ from funnelkit.operators import funnel as fn
 from funnelkit.operators.events import SESSION_KEY, CategoryRule, session_events
 from funnelkit.operators.orders import ORDER_COLUMNS, order_table, valid_transaction
 from funnelkit.operators.sessions import SESSION_TABLE_COLUMNS, session_facts
+from funnelkit.sources.export import GA_EVENTS_SCHEMA
 from funnelkit.streaming.store import BATCH, VersionedTable, store_path
 
 SESSION_DAY = "sday"
@@ -48,14 +49,16 @@ class SessionUpkeep:
         keyed = (batch.where(F.col("user_pseudo_id").isNotNull() & sid.isNotNull())
                       .withColumn(SESSION_DAY, session_day_of(sid)))
         self.rows.write(keyed, batch_id)
-        touched = keyed.select("user_pseudo_id", sid.alias("ga_session_id"), SESSION_DAY).distinct()
+        stored = self.rows.versions(upto=batch_id)
+        if stored is None:
+            return
+        touched = (stored.where(F.col(BATCH) == F.lit(int(batch_id)))
+                         .select("user_pseudo_id", sid.alias("ga_session_id"), SESSION_DAY).distinct())
         # The set of session days a batch touches is bounded by the calendar.
         days = [r[0] for r in touched.select(SESSION_DAY).distinct().collect()]
         if not days:
             return
-        batch.persist()
-        stored = self.rows.versions().where(F.col(SESSION_DAY).isin(days)).drop(BATCH)
-        stored = stored.withColumn("ga_session_id", param_int("ga_session_id"))
+        stored = stored.where(F.col(SESSION_DAY).isin(days)).drop(BATCH).withColumn("ga_session_id", sid)
         mine = stored.join(touched.drop(SESSION_DAY), SESSION_KEY, "left_semi").drop("ga_session_id", SESSION_DAY)
         facts = session_facts(session_events(mine, self.rules, distinct=True))
         fresh = facts.withColumn(SESSION_DAY, session_day_of(F.col("ga_session_id")))
@@ -64,7 +67,6 @@ class SessionUpkeep:
         if self.keep_daily:
             written = self.sessions.versions().where(F.col(BATCH) == F.lit(int(batch_id)))
             self.daily.write(self._daily_delta(written, old, touched), batch_id)
-        batch.unpersist()
 
     def _daily_delta(self, fresh: DataFrame, old: DataFrame | None, touched: DataFrame) -> DataFrame:
         plus = fn.stage_counts(fresh.withColumnRenamed("session_day", "event_date"), "closed", ["event_date"])
@@ -77,13 +79,17 @@ class SessionUpkeep:
         return both.groupBy("event_date", "step", "stage").agg(F.sum("delta").alias("delta"))
 
     def session_table(self) -> DataFrame:
-        """The current session table."""
+        """The current session table; empty before any session is stored."""
         cur = self.sessions.current()
+        if cur is None:
+            cur = session_facts(session_events(self.spark.createDataFrame([], GA_EVENTS_SCHEMA), self.rules))
         return cur.select(*SESSION_TABLE_COLUMNS)
 
     def daily_funnel(self) -> DataFrame:
         """Current closed funnel counts per session day, days without sessions dropped."""
         d = self.daily.versions()
+        if d is None:
+            d = self.spark.createDataFrame([], "event_date string, step long, stage string, delta long")
         counts = d.groupBy("event_date", "step", "stage").agg(F.sum("delta").cast("long").alias("cnt"))
         rated = fn.with_rates(counts, ["event_date"])
         day = Window.partitionBy("event_date")
@@ -96,6 +102,7 @@ class OrderUpkeep:
     """Stores under ``root``: valid purchase rows and order versions."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.rows = VersionedTable(spark, store_path(root, "purchase_rows"), [], ["bucket"])
         self.orders = VersionedTable(spark, store_path(root, "orders"), ["transaction_id"], ["bucket"])
 
@@ -109,15 +116,23 @@ class OrderUpkeep:
         purchases = (batch.where((F.col("event_name") == F.lit("purchase")) & valid_transaction(tid))
                           .withColumn("bucket", self._bucket(tid)))
         self.rows.write(purchases, batch_id)
-        touched = purchases.select(tid.alias("transaction_id"), "bucket").distinct()
+        stored = self.rows.versions(upto=batch_id)
+        if stored is None:
+            return
+        touched = (stored.where(F.col(BATCH) == F.lit(int(batch_id)))
+                         .select(tid.alias("transaction_id"), "bucket").distinct())
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
-        stored = self.rows.versions().where(F.col("bucket").isin(buckets)).drop(BATCH, "bucket")
+        stored = stored.where(F.col("bucket").isin(buckets)).drop(BATCH, "bucket")
         mine = stored.join(touched.select(F.col("transaction_id").alias("_t")),
                            F.col("ecommerce.transaction_id") == F.col("_t"), "left_semi")
         fresh = order_table(mine).select(*ORDER_COLUMNS).withColumn("bucket", self._bucket(F.col("transaction_id")))
         self.orders.write(fresh, batch_id)
 
     def order_table(self) -> DataFrame:
-        return self.orders.current().select(*ORDER_COLUMNS)
+        """The current orders; empty before any order is stored."""
+        cur = self.orders.current()
+        if cur is None:
+            cur = order_table(self.spark.createDataFrame([], GA_EVENTS_SCHEMA))
+        return cur.select(*ORDER_COLUMNS)

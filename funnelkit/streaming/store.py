@@ -35,12 +35,17 @@ class VersionedTable:
              .partitionBy(*self.part_cols, BATCH)
              .parquet(self.path))
 
-    def versions(self) -> DataFrame | None:
-        """All stored versions, or None before the first write."""
+    def versions(self, upto: int | None = None) -> DataFrame | None:
+        """All stored versions (up to batch ``upto`` when given), or None before the first write.
+
+        A batch that is loaded again must see what it saw the first time, so loads leave
+        out the rows of later batches.
+        """
         try:
-            return self.spark.read.parquet(self.path)
+            stored = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        return stored if upto is None else stored.where(F.col(BATCH) <= F.lit(int(upto)))
 
     def current(self, before: int | None = None, where=None) -> DataFrame | None:
         """Latest version per key (only versions older than ``before`` when given)."""
