@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.operators import funnel as fn
-from funnelkit.operators.events import SESSION_KEY
 from funnelkit.plans.study import facts
 from funnelkit.sources.export import ExportTables
 
@@ -60,23 +59,30 @@ def reach_factor_model(t: ExportTables, max_iter: int = 50) -> DataFrame:
 
     One row per model term: ``feature`` (``factor=value`` or ``intercept``),
     ``coefficient`` (log-odds, relative to each factor's dropped baseline value)
-    and ``odds_ratio``. Fitted with Spark ML on all sessions.
+    and ``odds_ratio``. Fitted with Spark ML on all sessions, counted per combination of
+    factors and outcome, so the fit reads a few weighted rows instead of the log. A factor
+    with a single value explains nothing and is left out; at least one has to vary.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     cols = ["visit_type", "device", "channel"]
-    data = facts(t).select(*SESSION_KEY, *cols, F.col("reached").cast("double").alias("label"))
+    data = (facts(t).groupBy(*cols, F.col("reached").cast("double").alias("label"))
+                    .agg(F.count(F.lit(1)).cast("double").alias("sessions")).persist())
+    values = data.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
+    cols = [c for c in cols if values[c] > 1]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", stringOrderType="alphabetAsc") for c in cols]
     # dropLast leaves each factor's alphabetically last value as its baseline.
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=[f"{c}_v" for c in cols], dropLast=True)
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in cols], outputCol="features")
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.0, labelCol="label", featuresCol="features")
+    lr = LogisticRegression(maxIter=max_iter, regParam=0.0, labelCol="label", featuresCol="features",
+                            weightCol="sessions")
     model = Pipeline(stages=[*idx, enc, vec, lr]).fit(data)
+    data.unpersist()
     spark = data.sparkSession
     names = []
-    for c, m in zip(cols, model.stages[:3]):
+    for c, m in zip(cols, model.stages[:len(cols)]):
         names += [f"{c}={v}" for v in list(m.labels)[:-1]]
     coef = list(model.stages[-1].coefficients.toArray())
     names = names[:len(coef)]

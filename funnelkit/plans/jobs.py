@@ -16,7 +16,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def on_folder(analysis: Callable[[ExportTables], DataFrame],
-              publish: Callable[[DataFrame, str], DataFrame] | None = None) -> Job:
+              publish: Callable[[DataFrame, str, str], DataFrame] | None = None) -> Job:
     """Turn an analysis of the export tables into a job over a folder.
 
     With ``publish`` (``publish_table`` or ``publish_csv``) the job writes its
@@ -25,7 +25,7 @@ def on_folder(analysis: Callable[[ExportTables], DataFrame],
 
     def run(spark: SparkSession, folder: str) -> DataFrame:
         result = analysis(load_export(spark, folder))
-        return publish(result, analysis.__name__) if publish else result
+        return publish(result, analysis.__name__, folder) if publish else result
 
     run.__name__ = analysis.__name__
     run.__qualname__ = analysis.__name__
@@ -89,7 +89,18 @@ catalog_price_drift = on_folder(commerce.catalog_price_drift)
 promotion_conversion = on_folder(commerce.promotion_conversion)
 first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
 
-event_validation = on_folder(quality.event_validation, publish_table)
+
+def event_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the rows that fail a rule, with the first rule they fail.
+
+    The other rows are published unchanged as ``valid_events``, for jobs that need a
+    checked log (see ``latest_table``).
+    """
+    t = load_export(spark, folder)
+    publish_table(quality.split_valid(t.events)[0], "valid_events", folder)
+    return publish_table(quality.event_validation(t), "event_validation", folder)
+
+
 duplicate_rate_by_date = on_folder(quality.duplicate_rate_by_date)
 late_arrival_report = on_folder(quality.late_arrival_report)
 daily_event_counts = on_folder(quality.daily_event_counts)

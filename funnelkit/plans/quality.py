@@ -16,6 +16,7 @@ from funnelkit.operators.events import (
 from funnelkit.operators.orders import valid_transaction
 from funnelkit.operators.sessions import session_facts
 from funnelkit.sources.export import ExportTables
+from funnelkit.sources.publish import stored_rows
 
 # The export's period: sessions start from 2025-10-01 and may run into 2026-01-01 (UTC).
 PERIOD_START = "2025-10-01 00:00:00"
@@ -60,10 +61,10 @@ def event_validation(t: ExportTables) -> DataFrame:
 
 def duplicate_rate_by_date(t: ExportTables) -> DataFrame:
     """Per export day: rows delivered, distinct rows, exact repeats and the repeat rate."""
-    delivered = t.events.groupBy("event_date").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    distinct = distinct_rows(t.events).groupBy("event_date").agg(
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"))
-    return (delivered.join(distinct, "event_date", "inner")
+    copies = (t.events.where(F.col("event_date").isNotNull())
+                      .groupBy(*t.events.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    return (copies.groupBy("event_date")
+                  .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))
                      .withColumn("repeats", F.col("rows") - F.col("distinct_rows"))
                      .withColumn("repeat_pct", pct(F.col("repeats"), F.col("rows"), 2)))
 
@@ -176,8 +177,12 @@ def purchase_events(t: ExportTables) -> DataFrame:
 
 
 def events_with_class(t: ExportTables) -> DataFrame:
-    """Each distinct session row with its page path and its session's behaviour class."""
+    """Each distinct session row with its page path and its session's behaviour class.
+
+    The classes are written first: Spark splits a busy session in a join only when
+    both sides come straight from a shuffle, not from an aggregate.
+    """
     ev = session_events(t.events, distinct=True)
-    classes = session_facts(session_events(t.events)).select(*SESSION_KEY, "fail_type")
+    classes = stored_rows(session_facts(session_events(t.events)).select(*SESSION_KEY, "fail_type"), "session_classes")
     return (ev.select(*SESSION_KEY, "event_timestamp", "event_name", "page_path")
               .join(classes, SESSION_KEY, "inner"))

@@ -208,11 +208,13 @@ def funnel_stage_timing(t: ExportTables) -> DataFrame:
 
 def weekly_funnel_trend(t: ExportTables) -> DataFrame:
     """Closed funnel per shop-local week of session start (weeks begin on Monday),
-    with each step's retention and its change from the previous week in points."""
-    week = F.to_date(F.date_trunc("week", F.to_date(F.col("session_day"), "yyyyMMdd")))
+    with each step's retention and its change from the week before in points; the change
+    is null when the week before has no sessions."""
+    week = F.to_date(F.date_trunc("week", F.col("start_ts") - F.expr("INTERVAL 8 HOURS")))
     f = facts(t).withColumn("week_start", week)
     rated = fn.with_rates(fn.stage_counts(f, "closed", ["week_start"]), ["week_start"])
-    prev_week = F.lag("retention_rate").over(Window.partitionBy("step").orderBy("week_start"))
+    by_week = Window.partitionBy("step").orderBy("week_start")
+    prev_week = F.when(F.lag("week_start").over(by_week) == F.date_sub("week_start", 7), F.lag("retention_rate").over(by_week))
     return (rated.withColumn("wow_change_pp", round_half_up(F.col("retention_rate") - prev_week, 2))
                  .select("week_start", "step", "stage", "cnt", "retention_rate", "wow_change_pp"))
 

@@ -224,11 +224,12 @@ FROM r GROUP BY step, n
 
 WEEKLY_FUNNEL_TREND_SQL = f"""
 WITH {EV}, {SESS},
-ws AS (SELECT date_trunc('week', strptime(session_day, '%Y%m%d'))::DATE AS week_start, * FROM sess),
+ws AS (SELECT date_trunc('week', start_ts - INTERVAL 8 HOUR)::DATE AS week_start, * FROM sess),
 {funnel_rows_sql('ws', ['week_start'])}
 SELECT week_start, step, stage, cnt, retention_rate,
-       round(retention_rate - lag(retention_rate) OVER (PARTITION BY step ORDER BY week_start), 2) AS wow_change_pp
-FROM rated
+       CASE WHEN lag(week_start) OVER w = week_start - 7
+            THEN round(retention_rate - lag(retention_rate) OVER w, 2) END AS wow_change_pp
+FROM rated WINDOW w AS (PARTITION BY step ORDER BY week_start)
 """
 
 SEARCH_SESSIONS_SQL = f"""

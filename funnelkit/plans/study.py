@@ -172,7 +172,8 @@ def average_order_value(t: ExportTables) -> DataFrame:
     return order_value(revenue_orders(t.events))
 
 
-def sample_sizes(ctr: DataFrame, lifts=DEFAULT_LIFTS, days: int = PERIOD_DAYS) -> DataFrame:
+def sample_sizes(ctr: DataFrame, lifts=DEFAULT_LIFTS, days: int = PERIOD_DAYS,
+                 alpha: float = 0.05, power: float = 0.8) -> DataFrame:
     """Per row of ``ctr`` (``list_sessions``, ``click_sessions``) and lift: the
     sessions per arm, in total, and days of traffic an A/B test needs."""
     lift_rows = F.explode(F.array(*[F.lit(float(x)) for x in lifts])).alias("lift")
@@ -180,7 +181,7 @@ def sample_sizes(ctr: DataFrame, lifts=DEFAULT_LIFTS, days: int = PERIOD_DAYS) -
     sized = (ctr.select("*", lift_rows)
                 .withColumn("_base", F.when(F.col("list_sessions") > 0, base))
                 .withColumn("_target", F.col("_base") * (F.lit(1.0) + F.col("lift")))
-                .withColumn("n_per_arm", n_per_arm(F.col("_base"), F.col("_target")))
+                .withColumn("n_per_arm", n_per_arm(F.col("_base"), F.col("_target"), alpha, power))
                 .withColumn("n_total", F.col("n_per_arm") * 2)
                 .withColumn("days", F.ceil(F.col("n_total") * F.lit(days) / F.col("list_sessions")).cast("long")))
     return (sized.withColumn("baseline", round_half_up(F.col("_base"), 6))
@@ -188,9 +189,9 @@ def sample_sizes(ctr: DataFrame, lifts=DEFAULT_LIFTS, days: int = PERIOD_DAYS) -
                  .drop("_base", "_target"))
 
 
-def ab_sample_size(t: ExportTables) -> DataFrame:
+def ab_sample_size(t: ExportTables, lifts=DEFAULT_LIFTS, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
     """A/B test size for relative lifts of the measured baseline click-through rate."""
-    return sample_sizes(ctr_counts(facts(t))).select(
+    return sample_sizes(ctr_counts(facts(t)), lifts, alpha=alpha, power=power).select(
         "lift", "baseline", "target", "n_per_arm", "n_total", "days")
 
 

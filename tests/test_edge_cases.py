@@ -197,17 +197,27 @@ def test_stage_timing_follows_the_ordered_chain(spark):
 
 
 def test_weekly_trend_compares_each_step_with_the_previous_week(spark):
+    day = 86400
     rows = [
-        # two sessions in the week of Monday 2025-10-06, one of them views a product
-        event("a", 1, "session_start", 0, date="20251008"), event("a", 1, "view_item", 1, date="20251008"),
-        event("b", 1, "session_start", 0, date="20251012"),
+        # two sessions in the week of Monday 2025-10-06, one of them views a product; a malformed export day is no matter
+        event("a", 1, "session_start", 0), event("a", 1, "view_item", 1), event("b", 1, "session_start", 0, date="2025-1"),
         # one session the following week, which views a product
-        event("c", 1, "session_start", 0, date="20251013"), event("c", 1, "view_item", 1, date="20251013"),
+        event("c", 1, "session_start", 3 * day), event("c", 1, "view_item", 3 * day + 1),
+        # and one two weeks later
+        event("d", 1, "session_start", 17 * day), event("d", 1, "view_item", 17 * day + 1),
     ]
     got = {(str(r.week_start), r.step): r for r in segments.weekly_funnel_trend(tables(spark, rows)).collect()}
     assert got[("2025-10-06", 2)].retention_rate == 50.0 and got[("2025-10-06", 2)].wow_change_pp is None
     assert got[("2025-10-13", 2)].retention_rate == 100.0 and got[("2025-10-13", 2)].wow_change_pp == 50.0
     assert got[("2025-10-13", 1)].cnt == 1
+    assert got[("2025-10-27", 2)].retention_rate == 100.0 and got[("2025-10-27", 2)].wow_change_pp is None
+
+
+def test_sample_size_follows_level_and_power(spark):
+    rates = spark.createDataFrame([(0.10, 0.11)], "b double, t double")
+    sizes = rates.select(n_per_arm(F.col("b"), F.col("t")), n_per_arm(F.col("b"), F.col("t"), 0.01, 0.9)).first()
+    # 2 * (z / h)^2 with h = 0.0326294: z = 1.95996 + 0.84162, and z = 2.57583 + 1.28155
+    assert tuple(sizes) == (14745, 27951)
 
 
 def test_item_list_funnel_counts_actions_after_the_first_impression(spark):

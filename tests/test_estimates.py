@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.plans import estimates, navigation, study
 from funnelkit.sources.export import load_export
+from tests.helpers import event, tables
 
 
 def _t(spark, data_dir):
@@ -76,3 +77,14 @@ def test_reach_factor_model_fits(spark, data_dir):
     names = [r.feature for r in m]
     assert names[0] == "intercept" and len(names) > 3
     assert all(np.isfinite(r.coefficient) for r in m)
+
+
+def test_reach_factor_model_finds_the_known_odds(spark):
+    """Mobile sessions reach a product 1 time in 4, desktop sessions 3 in 4: log odds of -ln 3 and ln 3."""
+    rows = []
+    for device, reached in (("mobile", 10), ("desktop", 30)):
+        for i in range(40):
+            rows.append(event(f"{device}{i}", 1, "view_item" if i < reached else "page_view", device=device))
+    got = {r.feature: r.coefficient for r in estimates.reach_factor_model(tables(spark, rows)).collect()}
+    assert abs(got["intercept"] + np.log(3)) < 1e-3
+    assert abs(got["device=desktop"] - 2 * np.log(3)) < 1e-3

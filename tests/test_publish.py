@@ -9,6 +9,7 @@ import os
 from funnelkit.sources.summary_csv import read_summary_csv, write_summary_csv
 from funnelkit.plans import jobs, study
 from funnelkit.sources.export import load_export
+from funnelkit.sources.publish import latest_table
 from funnelkit.sources.workspace import shared_dir
 from tests.helpers import rows_of
 
@@ -46,3 +47,16 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     path = str(tmp_path / "csv")
     write_summary_csv(spark.createDataFrame(rows, "id int, value string"), path)
     assert sorted(map(tuple, read_summary_csv(spark, path, "id int, value string").collect())) == rows
+
+
+def test_other_jobs_find_heavy_cookies_and_valid_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    assert latest_table(spark, "heavy_cookies", f"{folder}/nothing") is None
+    jobs.heavy_cookies(spark, folder)
+    again = jobs.heavy_cookies(spark, folder)
+    assert latest_table(spark, "heavy_cookies", folder).inputFiles() == again.inputFiles()
+    failed = jobs.event_validation(spark, folder)
+    passed = latest_table(spark, "valid_events", folder)
+    events = load_export(spark, folder).events
+    assert passed.schema == events.schema and passed.count() + failed.count() == events.count()
+    assert passed.exceptAll(events).isEmpty()
