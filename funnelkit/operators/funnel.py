@@ -105,6 +105,19 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     return counts.select("step", stage_name(F.col("step")), "cnt")
 
 
+def flag_counts(facts: DataFrame) -> DataFrame:
+    """``stage_counts`` under both the ``open`` and the ``closed`` rule, from one aggregation.
+
+    One row per (``mode``, ``step``).
+    """
+    steps = range(1, len(FUNNEL_STAGES) + 1)
+    flags = {(mode, k): flag(k) for mode, flag in (("open", _open_flag), ("closed", _closed_flag)) for k in steps}
+    wide = facts.agg(*[F.count_if(flag).alias(f"{mode}{k}") for (mode, k), flag in flags.items()])
+    rows = F.array(*[F.struct(F.lit(mode).alias("mode"), F.lit(k).cast("long").alias("step"),
+                              F.col(f"{mode}{k}").cast("long").alias("cnt")) for mode, k in flags])
+    return wide.select(F.inline(rows)).select("mode", "step", stage_name(F.col("step")), "cnt")
+
+
 def stage_name(step: Column) -> Column:
     """The stage called ``step`` (1-based) of the funnel, as column ``stage``."""
     names = F.array(*[F.lit(s) for s in FUNNEL_STAGES])

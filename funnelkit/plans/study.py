@@ -10,7 +10,6 @@ de-duplication, as repeated rows cannot change a flag.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,9 +67,8 @@ def funnel_counts(t: ExportTables) -> DataFrame:
     """Sessions per stage under the open, closed and ordered rules (21 rows)."""
     f = facts(t)
     ev = session_events(t.events)
-    parts = [fn.stage_counts(f, m).withColumn("mode", F.lit(m)) for m in ("open", "closed")]
-    parts.append(fn.ordered_stage_counts(ev, f).withColumn("mode", F.lit("ordered")))
-    return reduce(DataFrame.unionByName, parts).select("mode", "step", "stage", "cnt")
+    ordered = fn.ordered_stage_counts(ev, f).withColumn("mode", F.lit("ordered"))
+    return fn.flag_counts(f).unionByName(ordered).select("mode", "step", "stage", "cnt")
 
 
 def funnel_bottleneck(t: ExportTables) -> DataFrame:
