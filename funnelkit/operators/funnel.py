@@ -17,7 +17,9 @@ one session still meet in one task, which streams over them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,38 +62,66 @@ def stage_counts(facts: DataFrame, mode: str = "closed", group_cols: list[str] |
     return _unpivot_steps(wide, group_cols)
 
 
-def ordered_stage_times(events: DataFrame) -> list[DataFrame]:
-    """Each session's chosen event time per stage under the ``ordered`` rule.
+def ordered_times(events: DataFrame, conditions: Sequence[Column]) -> list[DataFrame]:
+    """Each session's chosen event time per step under the ``ordered`` rule.
 
-    ``events`` are session events (key, ``event_name``, ``event_timestamp``).
-    Returns one DataFrame of (key, ``t``) per stage 2..7, holding the sessions that
-    reach it; a session in stage k's table is in every earlier one.
+    ``events`` are session events with the columns that ``conditions`` read. Returns one
+    DataFrame of (key, ``t``) per condition, holding the sessions that reach the step; a
+    session in one step's table is in every earlier one.
 
-    Stage events are first reduced to one row per (session, instant) holding a
-    bit mask of the stages logged at that instant. Repeated rows collapse
-    map-side, the shuffle spreads a busy session by time, and every stage below
+    Step events are first reduced to one row per (session, instant) holding a
+    bit mask of the steps met at that instant. Repeated rows collapse
+    map-side, the shuffle spreads a busy session by time, and every step below
     filters that one aggregate, so its exchange is reused and the export is
     scanned once.
     """
-    stage_bit = F.coalesce(*[F.when(F.col("event_name") == F.lit(s), F.lit(1 << k))
-                             for k, s in enumerate(FUNNEL_STAGES, start=1)])
-    marks = (events.where(F.col("event_name").isin(*FUNNEL_STAGES[1:]))
+    bits = [F.when(c, F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(conditions)]
+    marks = (events.where(reduce(Column.__or__, conditions))
                    .groupBy(*SESSION_KEY, F.col("event_timestamp").alias("ts"))
-                   .agg(F.bit_or(stage_bit).alias("stages")))
+                   .agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("steps")))
 
-    def stage_events(k: int) -> DataFrame:
-        return marks.where(F.col("stages").bitwiseAND(F.lit(1 << k)) != F.lit(0)).select(*SESSION_KEY, "ts")
+    def step_events(k: int) -> DataFrame:
+        return marks.where(F.col("steps").bitwiseAND(F.lit(1 << k)) != F.lit(0)).select(*SESSION_KEY, "ts")
 
-    reached = stage_events(2).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
+    reached = step_events(0).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
     levels = [reached]
-    for k in range(3, len(FUNNEL_STAGES) + 1):
-        reached = (stage_events(k).join(reached, SESSION_KEY, "inner")
+    for k in range(1, len(conditions)):
+        reached = (step_events(k).join(reached, SESSION_KEY, "inner")
                    .where(F.col("ts") >= F.col("t"))
                    .groupBy(*SESSION_KEY).agg(F.min("ts").alias("t")))
         levels.append(reached)
     return levels
 
 
+def ordered_stage_times(events: DataFrame) -> list[DataFrame]:
+    """``ordered_times`` of the purchase funnel's stages 2 to 7."""
+    return ordered_times(events, [F.col("event_name") == F.lit(s) for s in FUNNEL_STAGES[1:]])
+
+
+def step_counts(events: DataFrame, first: str, steps: Sequence[tuple[str, Column]], mode: str = "closed") -> DataFrame:
+    """Sessions per step of a funnel that the caller defines, under one of the three rules.
+
+    ``first`` names step 1, which every session reaches. Each further step is a name and a
+    condition on a session event. Returns step, stage (its name) and cnt, zeros kept.
+    """
+    names, conditions = [first, *(n for n, _ in steps)], [c for _, c in steps]
+    if mode == "ordered":
+        levels = [events.select(*SESSION_KEY).distinct(), *ordered_times(events, conditions)]
+        counts = [level.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(k).alias("step"), "cnt") for k, level in enumerate(levels, 1)]
+        counts = reduce(DataFrame.union, counts)
+    else:
+        met = [F.coalesce(F.bool_or(c), F.lit(False)).alias(f"met{k}") for k, c in enumerate(conditions)]
+        flags = [F.col(f"met{k}") for k in range(len(conditions))]
+        if mode == "closed":
+            flags = list(accumulate(flags, Column.__and__))
+        elif mode != "open":
+            raise ValueError(f"mode must be 'open', 'closed' or 'ordered', not {mode!r}")
+        cells = [F.struct(F.lit(k).alias("step"), F.count_if(flag).alias("cnt")) for k, flag in enumerate([F.lit(True), *flags], 1)]
+        counts = events.groupBy(*SESSION_KEY).agg(*met).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    stage = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("step"))
+    return counts.select(F.col("step").cast("long").alias("step"), stage.alias("stage"), F.col("cnt").cast("long").alias("cnt"))
+
+
 def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Sessions per stage under the ``ordered`` rule.
 

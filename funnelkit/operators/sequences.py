@@ -49,6 +49,23 @@ def consecutive_pairs(rows: DataFrame, key_cols: list[str], ts_col: str, tie_col
     return inner.unionByName(cross)
 
 
+def next_times(rows: DataFrame, key_cols: list[str], ts_col: str, flags: dict[str, Column],
+               bucket_seconds: int = 3600) -> DataFrame:
+    """``rows`` with, for each flag, the time of the key's next strictly later row that has it.
+
+    ``flags`` maps names of the new columns to conditions on a row; where no later row
+    has the flag, the column is null.
+    """
+    marked = {f"_{name}": F.when(flag, F.col(ts_col)) for name, flag in flags.items()}
+    b = rows.withColumns({"_b": _bucket(F.col(ts_col), bucket_seconds), "_latest_first": -epoch_micros(F.col(ts_col)), **marked})
+    after = Window.partitionBy(*key_cols).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (b.groupBy(*key_cols, "_b").agg(*[F.min(m).alias(m) for m in marked])
+              .select(*key_cols, "_b", *[F.min(m).over(after).alias(f"{m}_after") for m in marked]))
+    in_bucket = Window.partitionBy(*key_cols, "_b").orderBy("_latest_first").rangeBetween(Window.unboundedPreceding, -1)
+    found = b.withColumns({f"{m}_within": F.min(m).over(in_bucket) for m in marked}).join(later, [*key_cols, "_b"])
+    return found.select(*rows.columns, *[F.coalesce(f"_{n}_within", f"_{n}_after").alias(n) for n in flags])
+
+
 def gap_sessions(rows: DataFrame, key_col: str, ts_col: str, gap_seconds: int = 1800) -> DataFrame:
     """Split each key's rows into sessions at gaps of more than ``gap_seconds``.
 

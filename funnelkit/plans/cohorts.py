@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import pct
 from funnelkit.operators.events import distinct_rows
-from funnelkit.operators.sequences import gap_sessions
+from funnelkit.operators.sequences import gap_sessions, next_times
+from funnelkit.plans.study import facts
 from funnelkit.sources.export import ExportTables
 from funnelkit.functions.timeutil import epoch_micros
 
@@ -46,3 +47,24 @@ def first_touch_cohorts(t: ExportTables) -> DataFrame:
     return (active.join(sizes, "cohort_week", "inner")
                   .withColumn("active_pct", pct(F.col("active_cookies"), F.col("cohort_size"), 2))
                   .select("cohort_week", "activity_week", "cohort_size", "active_cookies", "buyers", "active_pct"))
+
+
+def return_after_leaving(t: ExportTables, days: int = 30) -> DataFrame:
+    """Per behaviour class, the sessions that the same cookie follows up within ``days`` days.
+
+    Counts sessions with any later session, one with a product view and one with a
+    purchase, and their percentages. Sessions that start less than ``days`` days before the
+    latest session only serve as follow-ups.
+    """
+    sessions = facts(t).select("user_pseudo_id", "start_ts", "fail_type", "reached", "purchased")
+    span = F.expr(f"interval {int(days)} days")
+    last_counted = sessions.agg(F.max("start_ts") - span).scalar()
+    followed = next_times(sessions, ["user_pseudo_id"], "start_ts", {
+        "next_session": F.lit(True), "next_reached": F.col("reached"), "next_purchased": F.col("purchased")})
+    counts = followed.where(F.col("start_ts") <= last_counted).groupBy("fail_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col(c) <= F.col("start_ts") + span).alias(n) for c, n in (
+            ("next_session", "returned"), ("next_reached", "reached_later"), ("next_purchased", "purchased_later"))])
+    rates = [pct(F.col(c), F.col("sessions"), 2).alias(n) for c, n in (
+        ("returned", "return_rate"), ("reached_later", "reach_rate"), ("purchased_later", "purchase_rate"))]
+    return counts.select("*", *rates)

@@ -277,3 +277,25 @@ def first_purchase_per_user(t: ExportTables) -> DataFrame:
     return (p.groupBy("user_pseudo_id").agg(first.alias("f"))
              .select("user_pseudo_id", F.col("f.ts").alias("event_timestamp"),
                      F.col("f.sid").alias("ga_session_id"), F.col("f.tid").alias("transaction_id")))
+
+
+def social_proof_counts(t: ExportTables, days: int = 7) -> DataFrame:
+    """Per shop-local day and product, the visitors who viewed and who bought it in the last ``days`` days.
+
+    A visitor's day with the product counts for the days that follow it, until the
+    visitor's next such day takes over. So each visitor counts once per window, and the
+    counts add up without another distinct count.
+    """
+    day = F.to_date(F.col("event_timestamp") - F.expr("interval 8 hours"))
+    last_day = t.events.agg(F.to_date(F.max("event_timestamp") - F.expr("interval 8 hours"))).scalar()
+    who = ["item_id", "user_pseudo_id", "event_name"]
+    contacts = (t.events.where(F.col("event_name").isin("view_item", "purchase") & (F.col("user_pseudo_id") != ""))
+                .select("user_pseudo_id", "event_name", day.alias("day"), F.explode("items.item_id").alias("item_id"))
+                .where(valid_item(F.col("item_id"))).distinct())
+    following = F.lead("day").over(Window.partitionBy(*who).orderBy("day"))
+    until = F.least(F.date_add("day", days - 1), F.date_sub(following, 1), last_day)
+    return (contacts.withColumn("until", until)
+            .select("item_id", "event_name", F.explode(F.sequence("day", "until")).alias("day"))
+            .groupBy("day", "item_id")
+            .agg(F.count_if(F.col("event_name") == "view_item").alias("viewers"),
+                 F.count_if(F.col("event_name") == "purchase").alias("buyers")))

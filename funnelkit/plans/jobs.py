@@ -4,11 +4,12 @@ and returns the lazy result DataFrame of one analysis."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.plans import cohorts, commerce, estimates, navigation, quality, reports, segments, study
+from funnelkit.plans import cohorts, commerce, estimates, experiments, navigation, quality, reports, segments, study
 from funnelkit.sources.export import ExportTables, load_export
 from funnelkit.sources.publish import publish_csv, publish_table
 
@@ -35,6 +36,7 @@ def on_folder(analysis: Callable[[ExportTables], DataFrame],
 
 funnel_report = on_folder(study.funnel_report, publish_csv)
 funnel_counts = on_folder(study.funnel_counts)
+custom_funnel = on_folder(study.custom_funnel)
 funnel_bottleneck = on_folder(study.funnel_bottleneck)
 segment_report = on_folder(study.segment_report, publish_csv)
 category_demand = on_folder(study.category_demand, publish_csv)
@@ -87,6 +89,7 @@ catalog_category_clean = on_folder(commerce.catalog_category_clean)
 items_unknown_to_catalog = on_folder(commerce.items_unknown_to_catalog)
 catalog_price_drift = on_folder(commerce.catalog_price_drift)
 promotion_conversion = on_folder(commerce.promotion_conversion)
+social_proof_counts = on_folder(commerce.social_proof_counts, publish_table)
 first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
 
 
@@ -113,6 +116,26 @@ events_with_class = on_folder(quality.events_with_class)
 
 inactivity_sessions = on_folder(cohorts.inactivity_sessions)
 first_touch_cohorts = on_folder(cohorts.first_touch_cohorts)
+return_after_leaving = on_folder(cohorts.return_after_leaving)
+
+test_plan_by_step = on_folder(experiments.test_plan_by_step)
+ctr_design_effect = on_folder(experiments.ctr_design_effect)
+
+
+def ab_test_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """``experiments.ab_test_readout`` with the arms in the folder's ``experiment_sessions``."""
+    return experiments.ab_test_readout(load_export(spark, folder), read_assignments(spark, folder))
+
+
+def ab_test_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """``experiments.ab_test_balance`` with the arms in the folder's ``experiment_sessions``."""
+    return experiments.ab_test_balance(load_export(spark, folder), read_assignments(spark, folder))
+
+
+def read_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """The arm that each session of a running test was given."""
+    return spark.read.parquet(os.path.join(folder, "experiment_sessions.parquet"))
+
 
 approx_daily_cookies = on_folder(estimates.approx_daily_cookies)
 approx_depth_quantiles = on_folder(estimates.approx_depth_quantiles)

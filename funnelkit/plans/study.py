@@ -9,9 +9,10 @@ de-duplication, as repeated rows cannot change a flag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import frac, pct, round_half_up
@@ -71,6 +72,20 @@ def funnel_counts(t: ExportTables) -> DataFrame:
     return fn.flag_counts(f).unionByName(ordered).select("mode", "step", "stage", "cnt")
 
 
+def custom_funnel(t: ExportTables, first: str = "session", steps: Sequence[tuple[str, Column]] | None = None,
+                  mode: str = "ordered") -> DataFrame:
+    """Funnel over chosen steps and rule; by default from the home page through product lists to purchase.
+
+    Step 1, named ``first``, is every session; see ``step_counts`` for the others. Columns
+    are those of ``funnel_report``.
+    """
+    if steps is None:
+        name = F.col("event_name")
+        steps = [("home", (name == "page_view") & (F.col("page_path") == "/")), ("list", name == "view_item_list"),
+                 ("detail", name == "view_item"), ("cart", name == "add_to_cart"), ("purchase", name == "purchase")]
+    return fn.with_rates(fn.step_counts(session_events(t.events), first, steps, mode)).select(*fn.REPORT_COLUMNS)
+
+
 def funnel_bottleneck(t: ExportTables) -> DataFrame:
     """The step losing most sessions, and the step with the highest drop-off rate."""
     return fn.bottleneck(funnel_report(t))
