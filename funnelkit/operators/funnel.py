@@ -8,11 +8,8 @@ Three stage rules are supported:
   stage order (equal timestamps count as in order).
 
 Open and closed counts come from per-session flags (one partial-aggregating
-``groupBy``). The ordered rule is evaluated greedily, stage by stage: a session's
-earliest usable event of stage k is the earliest one at or after its chosen event
-of stage k-1. Each stage is one equi-join of that stage's events with one
-threshold row per session, then a ``min``, without arrays per session. The events of
-one session still meet in one task, which streams over them.
+``groupBy``). The ordered rule is evaluated greedily: a session's chosen event of stage k
+is the earliest one at or after its chosen event of stage k-1 (see ``ordered_times``).
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import pct, pct_units
+from funnelkit.functions.timeutil import epoch_micros
 from funnelkit.operators.events import SESSION_KEY
 from funnelkit.operators.sessions import FUNNEL_STAGES
 
@@ -62,42 +60,47 @@ def stage_counts(facts: DataFrame, mode: str = "closed", group_cols: list[str] |
     return _unpivot_steps(wide, group_cols)
 
 
-def ordered_times(events: DataFrame, conditions: Sequence[Column]) -> list[DataFrame]:
-    """Each session's chosen event time per step under the ``ordered`` rule.
+def ordered_times(events: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """Each session's chosen event times under the ``ordered`` rule.
 
-    ``events`` are session events with the columns that ``conditions`` read. Returns one
-    DataFrame of (key, ``t``) per condition, holding the sessions that reach the step; a
-    session in one step's table is in every earlier one.
+    ``events`` are session events with the columns that ``conditions`` read. Returns the
+    key and ``times``: the times of the steps that the session reaches, in order. Sessions
+    that meet no condition are left out.
 
-    Step events are first reduced to one row per (session, instant) holding a
-    bit mask of the steps met at that instant. Repeated rows collapse
-    map-side, the shuffle spreads a busy session by time, and every step below
-    filters that one aggregate, so its exchange is reused and the export is
-    scanned once.
+    Each minute of a session is first reduced to what it adds to a session that enters it
+    with 0, 1, 2, ... steps done; then the minutes are joined up in order. So a busy session
+    is spread over many tasks, and the export is scanned once.
     """
-    bits = [F.when(c, F.lit(1 << k)).otherwise(F.lit(0)) for k, c in enumerate(conditions)]
+    met = F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in enumerate(conditions)]))
+    minute = F.floor(epoch_micros(F.col("event_timestamp")) / 60_000_000).alias("minute")
     marks = (events.where(reduce(Column.__or__, conditions))
-                   .groupBy(*SESSION_KEY, F.col("event_timestamp").alias("ts"))
-                   .agg(F.bit_or(reduce(Column.bitwiseOR, bits)).alias("steps")))
+                   .select(*SESSION_KEY, minute, F.col("event_timestamp").alias("ts"), F.explode(met).alias("step")))
+    nothing = F.array().cast("array<timestamp_ntz>")
 
-    def step_events(k: int) -> DataFrame:
-        return marks.where(F.col("steps").bitwiseAND(F.lit(1 << k)) != F.lit(0)).select(*SESSION_KEY, "ts")
+    def add(after: Column, mark: Column) -> Column:
+        return F.transform(after, lambda times, done: F.when(
+            done + F.size(times) == mark["step"], F.array_append(times, mark["ts"])).otherwise(times))
 
-    reached = step_events(0).groupBy(*SESSION_KEY).agg(F.min("ts").alias("t"))
-    levels = [reached]
-    for k in range(1, len(conditions)):
-        reached = (step_events(k).join(reached, SESSION_KEY, "inner")
-                   .where(F.col("ts") >= F.col("t"))
-                   .groupBy(*SESSION_KEY).agg(F.min("ts").alias("t")))
-        levels.append(reached)
-    return levels
+    minutes = (marks.groupBy(*SESSION_KEY, "minute").agg(F.array_sort(F.collect_set(F.struct("ts", "step"))).alias("marks"))
+                    .select(*SESSION_KEY, "minute", F.aggregate("marks", F.array_repeat(nothing, len(conditions)), add).alias("after")))
+    joined = F.aggregate(F.array_sort("minutes"), nothing, lambda times, m: F.when(
+        F.size(times) < len(conditions), F.concat(times, F.get(m["after"], F.size(times)))).otherwise(times))
+    return (minutes.groupBy(*SESSION_KEY).agg(F.collect_list(F.struct("minute", "after")).alias("minutes"))
+                   .select(*SESSION_KEY, joined.alias("times")))
 
 
-def ordered_stage_times(events: DataFrame) -> list[DataFrame]:
+def ordered_stage_times(events: DataFrame) -> DataFrame:
     """``ordered_times`` of the purchase funnel's stages 2 to 7."""
     return ordered_times(events, [F.col("event_name") == F.lit(s) for s in FUNNEL_STAGES[1:]])
 
 
+def ordered_counts(events: DataFrame, sessions: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """Sessions per ``step`` under the ``ordered`` rule; ``sessions`` has one row per session and gives step 1."""
+    reached = [F.struct(F.lit(k).alias("step"), F.count_if(F.size("times") >= k - 1).alias("cnt")) for k in range(2, len(conditions) + 2)]
+    later = ordered_times(events, conditions).agg(F.array(*reached).alias("cells")).select(F.inline("cells"))
+    return sessions.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(1).alias("step"), "cnt").union(later)
+
+
 def step_counts(events: DataFrame, first: str, steps: Sequence[tuple[str, Column]], mode: str = "closed") -> DataFrame:
     """Sessions per step of a funnel that the caller defines, under one of the three rules.
 
@@ -106,9 +109,7 @@ def step_counts(events: DataFrame, first: str, steps: Sequence[tuple[str, Column
     """
     names, conditions = [first, *(n for n, _ in steps)], [c for _, c in steps]
     if mode == "ordered":
-        levels = [events.select(*SESSION_KEY).distinct(), *ordered_times(events, conditions)]
-        counts = [level.agg(F.count(F.lit(1)).alias("cnt")).select(F.lit(k).alias("step"), "cnt") for k, level in enumerate(levels, 1)]
-        counts = reduce(DataFrame.union, counts)
+        counts = ordered_counts(events, events.select(*SESSION_KEY).distinct(), conditions)
     else:
         met = [F.coalesce(F.bool_or(c), F.lit(False)).alias(f"met{k}") for k, c in enumerate(conditions)]
         flags = [F.col(f"met{k}") for k in range(len(conditions))]
@@ -128,11 +129,8 @@ def ordered_stage_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     ``events`` are session events (key, ``event_name``, ``event_timestamp``);
     ``sessions`` has one row per session and gives the step-1 count.
     """
-    parts = [sessions.agg(F.count(F.lit(1)).cast("long").alias("cnt")).withColumn("step", F.lit(1).cast("long"))]
-    for k, lvl in enumerate(ordered_stage_times(events), start=2):
-        parts.append(lvl.agg(F.count(F.lit(1)).cast("long").alias("cnt")).withColumn("step", F.lit(k).cast("long")))
-    counts = reduce(DataFrame.unionByName, parts)
-    return counts.select("step", stage_name(F.col("step")), "cnt")
+    counts = ordered_counts(events, sessions, [F.col("event_name") == F.lit(s) for s in FUNNEL_STAGES[1:]])
+    return counts.select(F.col("step").cast("long").alias("step"), stage_name(F.col("step")), F.col("cnt").cast("long").alias("cnt"))
 
 
 def flag_counts(facts: DataFrame) -> DataFrame:

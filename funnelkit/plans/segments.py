@@ -4,8 +4,6 @@ device, visit number, depth and category; funnels and click-through by segment.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,9 +187,9 @@ def funnel_stage_timing(t: ExportTables) -> DataFrame:
     """
     ev = session_events(t.events)
     start = ev.groupBy(*SESSION_KEY).agg(F.min("event_timestamp").alias("t"))
-    levels = [start, *fn.ordered_stage_times(ev)]
-    chosen = reduce(DataFrame.unionByName,
-                    [lvl.withColumn("step", F.lit(k).cast("long")) for k, lvl in enumerate(levels, start=1)])
+    later = fn.ordered_stage_times(ev).select(*SESSION_KEY, F.posexplode("times").alias("before", "t"))
+    chosen = (start.withColumn("step", F.lit(1).cast("long"))
+              .unionByName(later.select(*SESSION_KEY, "t", (F.col("before") + 2).cast("long").alias("step"))))
     by_step = Window.partitionBy(*SESSION_KEY).orderBy("step")
     gaps = (chosen.withColumn("_prev", F.lag("t").over(by_step))
                   .where(F.col("step") > 1)
@@ -230,19 +228,24 @@ def ab_sample_size_by_channel(t: ExportTables) -> DataFrame:
     return sample_sizes(c).select("channel", "lift", "baseline", "target", "n_per_arm", "n_total", "days")
 
 
-def time_to_purchase(t: ExportTables) -> DataFrame:
-    """Per purchasing session: time and distinct rows from its start to its first purchase."""
+def time_to_purchase(t: ExportTables, parts: int = 16) -> DataFrame:
+    """Per purchasing session: time and distinct rows from its start to its first purchase.
+
+    The rows of a session are compared with its first purchase in ``parts`` parts by time,
+    so that a busy session is spread over as many tasks.
+    """
     ev = session_events(t.events, distinct=True)
     firsts = (ev.groupBy(*SESSION_KEY)
                 .agg(F.min("event_timestamp").alias("start_ts"),
                      F.min(F.when(F.col("event_name") == "purchase", F.col("event_timestamp"))).alias("first_purchase_ts"))
                 .where(F.col("first_purchase_ts").isNotNull()))
-    before = (ev.select(*SESSION_KEY, "event_timestamp", "event_name")
-                .join(firsts.select(*SESSION_KEY, "first_purchase_ts"), SESSION_KEY, "inner")
+    every_part = firsts.select(*SESSION_KEY, "first_purchase_ts", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    counts = (ev.select(*SESSION_KEY, F.pmod(F.hash("event_timestamp"), F.lit(parts)).alias("part"), "event_timestamp", "event_name")
+                .join(every_part, [*SESSION_KEY, "part"], "inner")
                 .where(F.col("event_timestamp") < F.col("first_purchase_ts"))
-                .groupBy(*SESSION_KEY)
-                .agg(F.count(F.lit(1)).alias("events_before"),
-                     F.count_if(F.col("event_name") == "page_view").alias("page_views_before")))
+                .groupBy(*SESSION_KEY, "part")
+                .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views")))
+    before = counts.groupBy(*SESSION_KEY).agg(F.sum("events").alias("events_before"), F.sum("page_views").alias("page_views_before"))
     return (firsts.join(before, SESSION_KEY, "left")
                   .select(*SESSION_KEY, "start_ts", "first_purchase_ts",
                           seconds_between(F.col("start_ts"), F.col("first_purchase_ts"))
