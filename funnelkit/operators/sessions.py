@@ -73,6 +73,17 @@ def visit_type(session_number: Column) -> Column:
              .otherwise(F.lit("unknown")))
 
 
+def join_sessions(events: DataFrame, sessions: DataFrame, how: str = "inner", parts: int = 8) -> DataFrame:
+    """Join session events with one row per session, a busy session in ``parts`` parts.
+
+    Equal instants fall into one part. The result keeps the part's number as ``_part``:
+    group by it first, so that the parts stay apart until they are small.
+    """
+    every_part = sessions.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.hash("event_timestamp"), F.lit(parts))
+    return events.withColumn("_part", part).join(every_part, [*SESSION_KEY, "_part"], how)
+
+
 def session_facts(events: DataFrame) -> DataFrame:
     """Aggregate session events (see ``session_events``) to one row per session.
 

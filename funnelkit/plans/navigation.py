@@ -15,6 +15,7 @@ from funnelkit.operators.events import (
     SESSION_KEY, distinct_rows, enabled_rules, enrich, first_matching_rule, session_events,
 )
 from funnelkit.operators.sequences import consecutive_pairs
+from funnelkit.operators.sessions import join_sessions
 from funnelkit.operators.shares import share_within
 from funnelkit.plans.study import facts
 from funnelkit.sources.export import ExportTables
@@ -123,10 +124,9 @@ def page_group_moves(t: ExportTables) -> DataFrame:
     first_product = (states.where(F.col("kind") == 1).groupBy(*SESSION_KEY)
                            .agg(F.min(F.struct("event_timestamp", "kind", "path")).alias("_fp")))
     order = F.struct("event_timestamp", "kind", "path")
-    kept = (states.where(F.col("kind") == 0)
-                  .join(first_product, SESSION_KEY, "left")
-                  .where(F.col("_fp").isNull() | (order < F.col("_fp")))
-                  .drop("_fp"))
+    kept = (join_sessions(states.where(F.col("kind") == 0), first_product, "left")
+            .where(F.col("_fp").isNull() | (order < F.col("_fp")))
+            .drop("_fp", "_part"))
     inner = consecutive_pairs(kept, SESSION_KEY, "event_timestamp", ["kind", "path"], "state")
     last_state = (kept.groupBy(*SESSION_KEY)
                       .agg(F.max(F.struct(order.alias("o"), F.col("state").alias("s")))["s"].alias("from_value")))

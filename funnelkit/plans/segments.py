@@ -12,7 +12,7 @@ from funnelkit.operators import funnel as fn
 from funnelkit.operators.events import SESSION_KEY, enabled_rules, session_events
 from funnelkit.operators.orders import order_value, revenue_orders
 from funnelkit.operators.sequences import lower_quantile
-from funnelkit.operators.sessions import REACHED, EXPLORED, depth_bin, number_bin
+from funnelkit.operators.sessions import REACHED, EXPLORED, depth_bin, join_sessions, number_bin
 from funnelkit.operators.shares import share_within
 from funnelkit.plans.study import (
     ctr_counts, facts, factor_values, sample_sizes,
@@ -228,22 +228,16 @@ def ab_sample_size_by_channel(t: ExportTables) -> DataFrame:
     return sample_sizes(c).select("channel", "lift", "baseline", "target", "n_per_arm", "n_total", "days")
 
 
-def time_to_purchase(t: ExportTables, parts: int = 16) -> DataFrame:
-    """Per purchasing session: time and distinct rows from its start to its first purchase.
-
-    The rows of a session are compared with its first purchase in ``parts`` parts by time,
-    so that a busy session is spread over as many tasks.
-    """
+def time_to_purchase(t: ExportTables) -> DataFrame:
+    """Per purchasing session: time and distinct rows from its start to its first purchase."""
     ev = session_events(t.events, distinct=True)
     firsts = (ev.groupBy(*SESSION_KEY)
                 .agg(F.min("event_timestamp").alias("start_ts"),
                      F.min(F.when(F.col("event_name") == "purchase", F.col("event_timestamp"))).alias("first_purchase_ts"))
                 .where(F.col("first_purchase_ts").isNotNull()))
-    every_part = firsts.select(*SESSION_KEY, "first_purchase_ts", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    counts = (ev.select(*SESSION_KEY, F.pmod(F.hash("event_timestamp"), F.lit(parts)).alias("part"), "event_timestamp", "event_name")
-                .join(every_part, [*SESSION_KEY, "part"], "inner")
+    counts = (join_sessions(ev.select(*SESSION_KEY, "event_timestamp", "event_name"), firsts.drop("start_ts"))
                 .where(F.col("event_timestamp") < F.col("first_purchase_ts"))
-                .groupBy(*SESSION_KEY, "part")
+                .groupBy(*SESSION_KEY, "_part")
                 .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views")))
     before = counts.groupBy(*SESSION_KEY).agg(F.sum("events").alias("events_before"), F.sum("page_views").alias("page_views_before"))
     return (firsts.join(before, SESSION_KEY, "left")
