@@ -2,7 +2,8 @@
 
 Three patterns find assigned credentials, access keys and long hexadecimal strings. Other
 long tokens are judged by two character Markov models, one of random strings and one of
-ordinary identifiers: a token is a secret if it is clearly likelier under the first.
+ordinary identifiers: a token is a secret if it is clearly likelier under the first. Both
+are trained from the labelled strings of ``secret_samples``, whatever the texts hold.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.llm.secret_samples import labelled_strings
 from funnelkit.llm.tables import stored
 
 #: Kinds in their order: pattern, the group that holds the value, and its least length.
@@ -70,6 +72,14 @@ def _pairs(value: Column) -> Column:
     return F.zip_with(F.slice(at, F.lit(1), F.size(at) - 1), F.slice(at, F.lit(2), F.size(at) - 1), lambda a, b: a * n + b)
 
 
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """The built-in labelled strings: value and is_secret."""
+    drawn, identifiers = labelled_strings()
+    kinds = [spark.range(1).select(F.explode(F.split(F.lit(" ".join(values)), " ")).alias("value"), F.lit(is_secret).alias("is_secret"))
+             for values, is_secret in ((drawn, True), (identifiers, False))]
+    return kinds[0].union(kinds[1])
+
+
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random strings over identifiers.
 
@@ -92,15 +102,12 @@ def secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """All secrets of each document, one row per input row.
 
     Returns doc_id and secrets, an array of (start, place of the kind, kind, end, value)
-    by start and kind. ``samples`` (value, is_secret) trains the models; by default the values that
-    the patterns find in all of ``docs`` are the random strings, and its other long
-    tokens the ordinary identifiers. A null text counts as empty; repeated or null
-    doc_ids change nothing. Further columns are ignored.
+    by start and kind. ``samples`` (value, is_secret) trains the models; by default these are
+    the ``labelled_samples``. A null text counts as empty; repeated or null doc_ids change
+    nothing. Further columns are ignored.
     """
     spans = stored(find_spans(docs), "secret_spans")
-    if samples is None:
-        value = lambda columns, is_secret: spans.select(F.explode(F.concat(*columns)["value"]).alias("value"), F.lit(is_secret).alias("is_secret"))
-        samples = value(PATTERNS, True).union(value([RANDOM], False))
+    samples = labelled_samples(docs.sparkSession) if samples is None else samples
     ratios = F.from_json(F.lit(json.dumps(train_models(samples))), "array<double>")
 
     def likely(token: Column) -> Column:

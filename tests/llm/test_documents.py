@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import asyncio
 import hashlib
+import logging
 import os
 import re
+import socket
+import ssl
+import string
+import unittest.mock
 import zlib
 from collections import Counter
 
@@ -163,6 +169,21 @@ def test_secrets(spark):
     assert spans == {0: "assign:0:18", 1: "assign:16:32", 2: "access:0:20", 3: "hex:2:26", 4: "", 5: "", 6: "", 7: "assign:2:15"}
 
 
+def test_random_strings_without_keyword(spark):
+    # Random strings made up for the test; the identifiers are names from the standard library.
+    rng = np.random.default_rng(77)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    kinds = {"base64": (lower + upper + digits + "+/", 40), "letters and digits": (lower + upper + digits, 32),
+             "upper": (upper + digits, 24), "lower": (lower + digits, 24)}
+    drawn = [(kind, "".join(rng.choice(list(letters), n))) for kind, (letters, n) in kinds.items() for _ in range(300)]
+    names = {name for module in (asyncio, logging, os, socket, ssl, unittest.mock) for name in dir(module) if len(name) >= 20}
+    rows = drawn + [("name", name) for name in names]
+    found = secret_scan.secrets(spark.createDataFrame([(i, f"see {value} there") for i, (_, value) in enumerate(rows)], "doc_id int, text string"))
+    hits = Counter(rows[r.doc_id][0] for r in found.where("size(secrets) > 0").collect())
+    assert len(names) > 100 and hits["name"] <= 0.02 * len(names)
+    assert all(hits[kind] >= 0.95 * 300 for kind in kinds)
+
+
 def test_empty_tables(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int")
