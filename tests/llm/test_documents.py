@@ -152,6 +152,21 @@ def test_repeated_passages(docs, rows):
     assert not any(a >= first and b < first for a, b in found)
 
 
+def _shared(spark, texts):
+    """Pairs of documents with a common passage, as (document, earlier one)."""
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {(r.doc_id, r.first_id) for r in found.collect()}
+
+
+def test_passages_with_a_word_more_or_less(spark):
+    texts = []
+    for i in range(60):
+        passage, at = words(1000 + i, 60), 6 + 4 * (i % 12)
+        edited = passage[:at] + ["inserted"] + passage[at:] if i % 2 else passage[:at] + passage[at + 1:]
+        texts += [" ".join(words(2000 + 4 * i + k, 70) + p + words(2002 + 4 * i + k, 70)) for k, p in enumerate((passage, edited))]
+    assert _shared(spark, texts) == {(2 * i + 1, 2 * i) for i in range(60)}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
