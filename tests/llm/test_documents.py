@@ -167,6 +167,15 @@ def test_passages_with_a_word_more_or_less(spark):
     assert _shared(spark, texts) == {(2 * i + 1, 2 * i) for i in range(60)}
 
 
+def test_passages_behind_a_shorter_version(spark):
+    texts = []
+    for i in range(30):
+        passage, n = words(3000 + i, 50), (40, 45, 49)[i % 3]
+        parts = passage[:n] if i % 2 else passage[-n:], passage, passage
+        texts += [" ".join(words(4000 + 6 * i + k, 60) + p + words(4003 + 6 * i + k, 60)) for k, p in enumerate(parts)]
+    assert _shared(spark, texts) == {(3 * i + 2, 3 * i + 1) for i in range(30)}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
