@@ -176,6 +176,15 @@ def test_passages_behind_a_shorter_version(spark):
     assert _shared(spark, texts) == {(3 * i + 2, 3 * i + 1) for i in range(30)}
 
 
+def test_passages_with_a_changed_word(spark):
+    texts = []
+    for i in range(80):
+        passage, at = words(5000 + i, 50), 5 + i % 40
+        edited = passage[:at] + ["changed"] + passage[at + 1:]
+        texts += [" ".join(words(6000 + 4 * i + k, 60) + p + words(6002 + 4 * i + k, 60)) for k, p in enumerate((passage, edited))]
+    assert _shared(spark, texts) == {(2 * i + 1, 2 * i) for i in range(80)}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
