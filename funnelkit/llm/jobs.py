@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm import (
-    embedding_dedup, exact_dedup, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
+    embedding_dedup, exact_dedup, merkle, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
 )
-from funnelkit.llm.tables import read_table
+from funnelkit.llm.tables import lower_ascii, read_table
 
 #: Output shards of the sharding and mixing jobs.
 SHARDS = 24
@@ -83,3 +83,14 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at weights 1, 2, 3, 1, ... takes of each document."""
     return mixing.mixed_sizes(read_table(spark, folder, "documents"), SHARDS)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the hash tree over ``documents``, held against a damaged copy.
+
+    The copy lost the upper case of every third text or so, by the checksum of its doc_id;
+    these documents no longer lead to the root.
+    """
+    docs = read_table(spark, folder, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return merkle.verify(merkle.build(docs, F.when(damaged, lower_ascii(F.col("text"))).otherwise(F.col("text"))))
