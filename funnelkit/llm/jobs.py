@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm import (
-    embedding_dedup, exact_dedup, merkle, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
+    embedding_dedup, exact_dedup, license_scan, merkle, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
 )
 from funnelkit.llm.tables import lower_ascii, read_table
 
@@ -94,3 +94,19 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     return merkle.verify(merkle.build(docs, F.when(damaged, lower_ascii(F.col("text"))).otherwise(F.col("text"))))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses of each document by phrase and by notice; score is the surest one's, 1 for a phrase."""
+    found = license_scan.licenses(read_table(spark, folder, "documents"))
+    by_phrase, by_notice = F.col("places.label"), F.col("notices.label")
+    starts = F.col("places.start")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(by_phrase).alias("base_labels"), joined(F.concat(by_phrase, by_notice)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
