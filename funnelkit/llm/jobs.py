@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm import (
-    embedding_dedup, exact_dedup, license_scan, merkle, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
+    embedding_dedup, exact_dedup, lexical_search, license_scan, merkle, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding,
 )
 from funnelkit.llm.tables import lower_ascii, read_table
 
@@ -110,3 +110,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         joined(by_phrase).alias("base_labels"), joined(F.concat(by_phrase, by_notice)).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, weighted by how rare the terms are."""
+    return lexical_search.top_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
