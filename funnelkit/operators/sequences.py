@@ -66,6 +66,27 @@ def next_times(rows: DataFrame, key_cols: list[str], ts_col: str, flags: dict[st
     return found.select(*rows.columns, *[F.coalesce(f"_{n}_within", f"_{n}_after").alias(n) for n in flags])
 
 
+def running(rows: DataFrame, key_cols: list[str], ts_col: str, tie_cols: list[str], values: dict[str, tuple[str, Column]],
+            backward: bool = False, bucket_seconds: int = 86_400) -> DataFrame:
+    """``rows`` with running totals per key in the order (ts, *tie_cols), this row included.
+
+    ``values`` maps names of the new columns to (function, value), the function being
+    ``sum``, ``min`` or ``max``; nulls are passed over. With ``backward`` the totals run from
+    the last row to this one. Rows that tie on the whole order may see each other or not.
+    """
+    combine = {"sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    b = rows.withColumns({"_b": _bucket(F.col(ts_col), bucket_seconds), **{f"_{n}": v for n, (_, v) in values.items()}})
+    sort = F.desc if backward else F.asc
+    in_bucket = (Window.partitionBy(*key_cols, "_b").orderBy(*[sort(c) for c in [ts_col, *tie_cols]])
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    across = Window.partitionBy(*key_cols).orderBy(sort("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*key_cols, "_b").agg(*[combine[how][0](f"_{n}").alias(f"_{n}") for n, (how, _) in values.items()])
+    before = totals.select(*key_cols, "_b", *[combine[how][0](f"_{n}").over(across).alias(f"_{n}_before") for n, (how, _) in values.items()])
+    here = b.withColumns({f"_{n}_here": combine[how][0](f"_{n}").over(in_bucket) for n, (how, _) in values.items()})
+    return here.join(before, [*key_cols, "_b"]).select(
+        *rows.columns, *[combine[how][1](F.col(f"_{n}_before"), F.col(f"_{n}_here")).alias(n) for n, (how, _) in values.items()])
+
+
 def gap_sessions(rows: DataFrame, key_col: str, ts_col: str, gap_seconds: int = 1800) -> DataFrame:
     """Split each key's rows into sessions at gaps of more than ``gap_seconds``.
 

@@ -9,8 +9,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.plans import cohorts, commerce, estimates, experiments, navigation, quality, reports, segments, study
-from funnelkit.sources.export import ExportTables, load_export
+from funnelkit.plans import (
+    attribution, baskets, cohorts, commerce, estimates, experiments, navigation, pricing, quality, reports, segments, study,
+)
+from funnelkit.sources.export import ExportTables, load_export, read_price_history
 from funnelkit.sources.publish import publish_csv, publish_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -91,6 +93,14 @@ catalog_price_drift = on_folder(commerce.catalog_price_drift)
 promotion_conversion = on_folder(commerce.promotion_conversion)
 social_proof_counts = on_folder(commerce.social_proof_counts, publish_table)
 first_purchase_per_user = on_folder(commerce.first_purchase_per_user)
+revenue_attribution = on_folder(attribution.revenue_attribution)
+items_viewed_together = on_folder(baskets.items_viewed_together)
+items_viewed_with_bound = on_folder(baskets.items_viewed_with_bound)
+
+
+def price_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """``pricing.price_change_causes`` with the list prices in the folder's ``item_price_history``."""
+    return pricing.price_change_causes(load_export(spark, folder), read_price_history(spark, os.path.join(folder, "item_price_history.parquet")))
 
 
 def event_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ ITEM_CATALOG_SCHEMA = (
     "item_variant STRING, price_in_usd DOUBLE, is_active BOOLEAN, updated_at TIMESTAMP_NTZ"
 )
 
+PRICE_HISTORY_SCHEMA = "price_id BIGINT, item_id STRING, list_price_in_usd DOUBLE, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+
 
 def read_ga_events(spark: SparkSession, path: str) -> DataFrame:
     """The raw event export: one row per tracked browser event, nested columns kept."""
@@ -49,6 +51,11 @@ def read_item_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_price_history(spark: SparkSession, path: str) -> DataFrame:
+    """List prices over time, one row per price and period."""
+    return spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """The three inputs of the study, read from one folder."""

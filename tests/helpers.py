@@ -81,7 +81,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in ("ga_events", "category_rules", "item_catalog"):
+    for t in ("ga_events", "category_rules", "item_catalog", "item_price_history"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     rel = con.sql(sql)
     return rel.columns, sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)

@@ -10,8 +10,9 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from funnelkit.operators.sequences import consecutive_pairs, gap_sessions, lower_quantile
+from funnelkit.operators.sequences import consecutive_pairs, gap_sessions, lower_quantile, running
 
 T0 = dt.datetime(2025, 11, 1)
 
@@ -72,3 +73,18 @@ def test_lower_quantile_matches_sorting(spark):
             vals = sorted(v for k, v in rows if k == g)
             need = max(int(np.ceil(level * len(vals))), 1)
             assert got[g] == vals[need - 1]
+
+
+def test_running_totals_match_a_sequential_scan(spark):
+    rows = [(k, ts, i, None if i % 5 == 0 else i) for i, (k, ts, _) in enumerate(_random_rows(3))]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i int, v int")
+    values = {"total": ("sum", F.col("v")), "least": ("min", F.col("v")), "most": ("max", F.col("v"))}
+    for backward in (False, True):
+        got = {r.i: (r.total, r.least, r.most) for r in running(df, ["k"], "ts", ["i"], values, backward, bucket_seconds=60).collect()}
+        want = {}
+        for key in {r[0] for r in rows}:
+            seen = []
+            for _, _, i, v in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]), reverse=backward):
+                seen += [] if v is None else [v]
+                want[i] = (sum(seen), min(seen), max(seen)) if seen else (None, None, None)
+        assert got == want
