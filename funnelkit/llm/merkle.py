@@ -149,9 +149,10 @@ def build(docs: DataFrame, present_text: Column | None = None) -> Manifest:
     columns = ["node", "parent", "place", "children"]
     nodes = [joined(level, i).select(*columns) for i, level in enumerate(levels, 2)]
     nodes += [_linked(level, "top", i).select(*columns) for i, level in enumerate(tops, 1)]
-    none = docs.sparkSession.createDataFrame([], "node string, parent string, place int, children array<string>")
+    if not nodes:
+        nodes = [docs.sparkSession.createDataFrame([], "node string, parent string, place int, children array<string>")]
     return Manifest(joined(runs, 1).select("node", "parent", "place", "subroot", "lone", "members"),
-                    stored(_union([none, *nodes]), "merkle_nodes"), root[0] if root else None)
+                    stored(_union(nodes), "merkle_nodes"), root[0] if root else None)
 
 
 def verify(manifest: Manifest) -> DataFrame:
