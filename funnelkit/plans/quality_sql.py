@@ -6,19 +6,22 @@ from funnelkit.plans.sql_fragments import (
     DEV, EV, PATH_CATEGORY, SESS, funnel_rows_sql, param_sql, pct_sql,
 )
 
-EVENT_VALIDATION_SQL = f"""
-WITH r AS (
-  SELECT *,
-    CASE
+# The first rule that a raw row fails.
+VALIDATION_REASON = """CASE
       WHEN user_pseudo_id IS NULL OR user_pseudo_id = '' THEN 'no_cookie'
       WHEN NOT coalesce(len(list_filter(event_params, lambda p: p.key = 'ga_session_id'
                                         AND p.value.int_value IS NOT NULL)) > 0, false) THEN 'no_session'
-      WHEN NOT coalesce(regexp_full_match(event_date, '[0-9]{{8}}')
+      WHEN NOT coalesce(regexp_full_match(event_date, '[0-9]{8}')
                         AND strftime(try_strptime(event_date, '%Y%m%d'), '%Y%m%d') = event_date, false) THEN 'bad_date'
       WHEN event_date <> strftime(event_timestamp - INTERVAL 8 HOUR, '%Y%m%d') THEN 'date_mismatch'
       WHEN event_timestamp < TIMESTAMP '2025-10-01 00:00:00' OR event_timestamp >= TIMESTAMP '2026-01-02 00:00:00'
         THEN 'out_of_period'
-    END AS reason
+    END"""
+
+EVENT_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT *,
+    {VALIDATION_REASON} AS reason
   FROM ga_events
 )
 SELECT event_date, event_timestamp, event_name, user_pseudo_id, event_bundle_sequence_id, reason

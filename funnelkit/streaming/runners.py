@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from funnelkit.operators.events import enabled_rules
 from funnelkit.sources.export import load_export
 from funnelkit.sources.workspace import hadoop_path, job_dir, source_key
+from funnelkit.streaming.event_store import EventStore
 from funnelkit.streaming.sessions import OrderUpkeep, SessionUpkeep
 from funnelkit.streaming.store import BATCH, VersionedTable, store_path
 
@@ -75,6 +76,17 @@ def streaming_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.order_table()
 
 
+def event_store_load(spark: SparkSession, folder: str) -> DataFrame:
+    """File new export files into the clean event store and return its counts per day.
+
+    Files that were loaded before are not read again, and a load that was stopped resumes.
+    """
+    root = state_root(spark, "event_store_load", folder)
+    store = EventStore(spark, root, enabled_rules(load_export(spark, folder).rules))
+    stream_export(spark, _events_path(folder), os.path.join(root, "_checkpoint"), store.load_batch)
+    return store.counts()
+
+
 def sessions_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The session table kept current by loading the export one month of export days at a time.
 

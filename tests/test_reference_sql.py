@@ -18,7 +18,7 @@ SQL_MODULES = [
     "funnelkit.plans.baskets_sql", "funnelkit.streaming.streaming_sql",
 ]
 STREAMED = {"sessions_incremental_merge", "streaming_session_rollup", "streaming_daily_funnel",
-            "streaming_order_dedup"}
+            "streaming_order_dedup", "event_store_load"}
 
 
 def _pairs():
