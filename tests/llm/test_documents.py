@@ -185,6 +185,33 @@ def test_passages_with_a_changed_word(spark):
     assert _shared(spark, texts) == {(2 * i + 1, 2 * i) for i in range(80)}
 
 
+def test_repeated_ids_and_words_that_repeat_over_and_over(spark):
+    passage, often = words(7000, 60), ["tick"] * 300
+    texts = [(1, passage + words(7001, 400)), (1, words(7002, 50)), (2, words(7003, 500) + passage), (2, ["short"]),
+             (3, words(7004, 30) + often), (4, words(7005, 90) + often[:80] + words(7006, 90)), (5, passage[:30] + often[:30] + passage[30:])]
+    rows = [(i, " ".join(t), i, "x", "y") for i, t in texts] * 2  # further columns clash with names used inside
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string, key int, place string, first_id string")).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(2, 1), (4, 3)}
+    assert all(r.end_word - r.start_word >= 50 for r in found)
+    assert {w for r in found if r.doc_id == 4 for w in range(r.start_word, r.end_word)} == set(range(90, 170))
+
+
+def test_windows_match_the_tree_cut_at_each_smallest_element():
+    def nodes(order, left, right, least):
+        if right - left + 1 < least:
+            return []
+        place = min(range(left, right + 1), key=lambda i: (order[i], i))
+        return [(left, place, right), *nodes(order, left, place - 1, least), *nodes(order, place + 1, right, least)]
+
+    rng = np.random.default_rng(8)
+    for size, values in ((400, 10**9), (400, 20), (45, 9), (46, 1), (0, 1)):
+        parts = [rng.integers(1, values + 1, size), rng.integers(1, values + 1, 100)]
+        order = np.concatenate([[0], parts[0], [0], parts[1], [0]]).astype(np.uint64)
+        for least in (1, 7, 46):
+            expected = nodes(order, 1, size, least) + nodes(order, size + 2, size + 101, least)
+            assert sorted(zip(*map(np.ndarray.tolist, passages.compact_windows(order, least)))) == sorted(expected)
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
