@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.plans import (
-    attribution, baskets, cohorts, commerce, estimates, experiments, navigation, pricing, quality, reports, segments, study,
+    attribution, baskets, cohorts, commerce, comparisons, estimates, experiments, intervals, navigation, pricing, quality, reports,
+    segments, study,
 )
 from funnelkit.sources.export import ExportTables, load_export, read_price_history
 from funnelkit.sources.publish import publish_csv, publish_table
@@ -128,6 +129,9 @@ inactivity_sessions = on_folder(cohorts.inactivity_sessions)
 first_touch_cohorts = on_folder(cohorts.first_touch_cohorts)
 return_after_leaving = on_folder(cohorts.return_after_leaving)
 
+class_gap_at_equal_factors = on_folder(comparisons.class_gap_at_equal_factors)
+intervals_by_visitor = on_folder(intervals.intervals_by_visitor)
+
 test_plan_by_step = on_folder(experiments.test_plan_by_step)
 ctr_design_effect = on_folder(experiments.ctr_design_effect)
 

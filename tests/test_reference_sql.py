@@ -15,7 +15,7 @@ SQL_MODULES = [
     "funnelkit.plans.study_sql", "funnelkit.plans.segments_sql", "funnelkit.plans.navigation_sql",
     "funnelkit.plans.commerce_sql", "funnelkit.plans.quality_sql", "funnelkit.plans.cohorts_sql",
     "funnelkit.plans.reports_sql", "funnelkit.plans.pricing_sql", "funnelkit.plans.attribution_sql",
-    "funnelkit.plans.baskets_sql", "funnelkit.streaming.streaming_sql",
+    "funnelkit.plans.baskets_sql", "funnelkit.plans.comparisons_sql", "funnelkit.streaming.streaming_sql",
 ]
 STREAMED = {"sessions_incremental_merge", "streaming_session_rollup", "streaming_daily_funnel",
             "streaming_order_dedup", "event_store_load"}
