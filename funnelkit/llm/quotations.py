@@ -10,11 +10,14 @@ and its place there, and the quotes are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.llm.tables import stored
 
+#: Ranges of message ids that are searched apart.
+BLOCKS = 4096
+
 
 def _digest(lines: Column) -> Column:
     """Hash of the words of some lines with their quote marks; null if there are no words."""
@@ -36,27 +39,42 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
                          _digest(shallow(quoted)).alias("quoted_whole"), _digest(F.filter(quoted, lambda x: ~x.startswith(">"))).alias("quoted_written"))
 
 
-def _earliest(parsed: DataFrame, digest: str) -> DataFrame:
-    """The first message with each hash, so that a common phrase gives one row."""
-    return stored(parsed.where(F.col(digest).isNotNull() & F.col("message_id").isNotNull())
-                  .groupBy(F.col(digest).alias(f"quoted_{digest}")).agg(F.min("message_id").alias(f"by_{digest}")), f"first_{digest}")
+def _latest_before(parsed: DataFrame, digest: str) -> DataFrame:
+    """For each message that quotes, the latest earlier one with the hash ``digest`` that it quotes.
+
+    Message ids are cut into ``BLOCKS`` ranges. Within a range the messages with one hash are
+    sorted; what came before it is one row per range. A common phrase thus spreads over tasks.
+    """
+    known = parsed.where("message_id is not null")
+    ends = known.agg(F.min("message_id").alias("low"), F.max("message_id").alias("high")).first()
+    width = ((ends.high or 0) - (ends.low or 0)) // BLOCKS + 1
+    said = known.select(F.col(digest).alias("hash"), "message_id", F.col("message_id").alias("said"))
+    asked = known.select(F.col(f"quoted_{digest}").alias("hash"), "message_id", F.lit(None).cast("long").alias("said"))
+    both = said.union(asked).where("hash is not null").withColumn("block", F.expr(f"(message_id - {ends.low or 0}L) div {width}L"))
+    here = F.max("said").over(Window.partitionBy("hash", "block").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1))
+    before = F.max("latest").over(Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (both.where("said is not null").groupBy("hash", "block").agg(F.max("said").alias("latest"))
+              .union(both.where("said is null").select("hash", "block", F.lit(None).cast("long")).distinct())
+              .groupBy("hash", "block").agg(F.max("latest").alias("latest")).select("hash", "block", before.alias("before")))
+    found = both.select("hash", "block", "message_id", "said", here.alias("here")).where("said is null").join(blocks, ["hash", "block"])
+    return stored(found.groupBy("message_id").agg(F.max(F.coalesce("here", "before")).alias(f"by_{digest}")), f"answered_{digest}")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
     """Each message without its quotes, placed in its conversation.
 
     ``messages`` has message_id (in the order of sending) and text. A message answers the
-    earliest one whose own words and quotes it quotes or, failing that, whose own words; only messages before it count. Returns conversation_id (the message_id
-    that began it), depth (0 for that one, one more for each reply), message_id,
+    latest one before it whose own words and quotes it quotes or, failing that, whose own
+    words, so conversations that open with the same words stay apart. Returns
+    conversation_id (the message_id that began it), depth (0 for that one, one more for each reply), message_id,
     parent_id and text, one row per input row. Messages without quotes, or whose quotes
     are found nowhere, begin a conversation; so do null and empty texts. Rows without
     message_id have a null conversation_id. Ids should be unique. Other columns are ignored.
     """
     parsed = stored(parse_quotes(messages), "parsed_messages")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_written")]
-    linked = stored(parsed.join(_earliest(parsed, "whole"), "quoted_whole", "left")
-                    .join(_earliest(parsed, "written"), "quoted_written", "left")
-                    .select("message_id", "text", F.coalesce(*earlier).alias("parent_id")), "linked_messages")
+    linked = stored(parsed.join(_latest_before(parsed, "whole"), "message_id", "left")
+                    .join(_latest_before(parsed, "written"), "message_id", "left")
+                    .select("message_id", "text", F.coalesce("by_whole", "by_written").alias("parent_id")), "linked_messages")
 
     # Each round doubles how far back a message sees, until all see the beginning. Only
     # messages that don't see it yet are looked up.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from funnelkit.llm import quotations
 from funnelkit.llm.embedding_dedup import near_duplicates
 from funnelkit.llm.quotations import build_conversations
 
@@ -45,3 +46,16 @@ def test_conversations(spark):
         1: (1, 0, None), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 1, 1), 5: (5, 0, None), 6: (6, 0, None), 7: (7, 0, None)}
     assert got[3].text == "Where?" and got[5].text == "What is this?" and got[None].conversation_id is None
     assert build_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_conversations_that_open_alike_stay_apart(spark, monkeypatch):
+    # Messages made up for the test. Replies quote the turn before them, with what that one quotes.
+    monkeypatch.setattr(quotations, "BLOCKS", 5)
+    rows = []
+    for c in range(40):
+        first = 100 * c
+        rows += [(first, "Hello"), (first + 1, "Hi\n> Hello"), (first + 2, "Hello\n> Hi\n> > Hello"), (first + 3, f"Bye {c}\n> Hello\n> > Hi"), (first + 9, "Late\n> Hello")]
+    rows += [rows[0], rows[1]]
+    df = spark.createDataFrame([(*r, 0, "x", "y") for r in rows], "message_id long, text string, depth int, hash string, block string")
+    got = {(r.message_id, r.conversation_id, r.depth) for r in build_conversations(df).collect()}
+    assert got == {(100 * c + i, 100 * c, depth) for c in range(40) for i, depth in ((0, 0), (1, 1), (2, 2), (3, 3), (9, 1))}
