@@ -65,7 +65,8 @@ def ordered_times(events: DataFrame, conditions: Sequence[Column]) -> DataFrame:
 
     ``events`` are session events with the columns that ``conditions`` read. Returns the
     key and ``times``: the times of the steps that the session reaches, in order. Sessions
-    that meet no condition are left out.
+    that meet no condition are left out. An event serves one step only, also where it meets
+    several; events of a session that meet the same steps at the same instant count as one.
 
     Each minute of a session is first reduced to what it adds to a session that enters it
     with 0, 1, 2, ... steps done; then the minutes are joined up in order. So a busy session
@@ -74,14 +75,14 @@ def ordered_times(events: DataFrame, conditions: Sequence[Column]) -> DataFrame:
     met = F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in enumerate(conditions)]))
     minute = F.floor(epoch_micros(F.col("event_timestamp")) / 60_000_000).alias("minute")
     marks = (events.where(reduce(Column.__or__, conditions))
-                   .select(*SESSION_KEY, minute, F.col("event_timestamp").alias("ts"), F.explode(met).alias("step")))
+                   .select(*SESSION_KEY, minute, F.col("event_timestamp").alias("ts"), met.alias("steps")))
     nothing = F.array().cast("array<timestamp_ntz>")
 
     def add(after: Column, mark: Column) -> Column:
         return F.transform(after, lambda times, done: F.when(
-            done + F.size(times) == mark["step"], F.array_append(times, mark["ts"])).otherwise(times))
+            F.array_contains(mark["steps"], done + F.size(times)), F.array_append(times, mark["ts"])).otherwise(times))
 
-    minutes = (marks.groupBy(*SESSION_KEY, "minute").agg(F.array_sort(F.collect_set(F.struct("ts", "step"))).alias("marks"))
+    minutes = (marks.groupBy(*SESSION_KEY, "minute").agg(F.array_sort(F.collect_set(F.struct("ts", "steps"))).alias("marks"))
                     .select(*SESSION_KEY, "minute", F.aggregate("marks", F.array_repeat(nothing, len(conditions)), add).alias("after")))
     joined = F.aggregate(F.array_sort("minutes"), nothing, lambda times, m: F.when(
         F.size(times) < len(conditions), F.concat(times, F.get(m["after"], F.size(times)))).otherwise(times))

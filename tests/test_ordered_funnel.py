@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from funnelkit.operators.sessions import FUNNEL_STAGES
 from funnelkit.plans import segments, study
 from tests.helpers import event, tables
@@ -67,3 +69,12 @@ def test_ordered_counts_and_step_times_match_a_greedy_scan(spark):
         assert timing[k].sessions == len(gaps)
         assert timing[k].median_sec == _lower(gaps, 5)
         assert timing[k].p90_sec == _lower(gaps, 9)
+
+
+def test_an_event_serves_one_step_only(spark):
+    rows = [event("once", 1, "page_view", 0, "/"), event("twice", 1, "page_view", 0, "/"), event("twice", 1, "page_view", 70, "/"),
+            event("tied", 1, "page_view", 0, "/"), event("tied", 1, "page_view", 0, "/a"), event("wrong order", 1, "page_view", 0, "/a"),
+            event("wrong order", 1, "page_view", 1, "/")]
+    page = F.col("event_name") == "page_view"
+    counts = study.custom_funnel(tables(spark, rows * 2), steps=[("home", page & (F.col("page_path") == "/")), ("any page", page)])
+    assert {r.stage: r.cnt for r in counts.collect()} == {"session": 4, "home": 4, "any page": 2}
