@@ -61,7 +61,8 @@ def reach_factor_model(t: ExportTables, max_iter: int = 50) -> DataFrame:
     ``coefficient`` (log-odds, relative to each factor's dropped baseline value)
     and ``odds_ratio``. Fitted with Spark ML on all sessions, counted per combination of
     factors and outcome, so the fit reads a few weighted rows instead of the log. A factor
-    with a single value explains nothing and is left out; at least one has to vary.
+    with a single value explains nothing and is left out; if none varies, the intercept
+    stands alone, and a log without sessions gives no rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -72,6 +73,15 @@ def reach_factor_model(t: ExportTables, max_iter: int = 50) -> DataFrame:
                     .agg(F.count(F.lit(1)).cast("double").alias("sessions")).persist())
     values = data.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
     cols = [c for c in cols if values[c] > 1]
+    if not cols:
+        # Nothing explains the outcome: the intercept is its log-odds, infinite if all sessions agree.
+        reached = F.sum(F.when(F.col("label") == 1, F.col("sessions")).otherwise(0.0))
+        missed = F.sum(F.when(F.col("label") == 0, F.col("sessions")).otherwise(0.0))
+        odds = F.when(missed > 0, reached / missed).when(reached > 0, float("inf"))
+        alone = data.agg(odds.alias("odds_ratio")).where("odds_ratio is not null")
+        data.unpersist()
+        coefficient = F.when(F.col("odds_ratio") > 0, F.log("odds_ratio")).otherwise(float("-inf"))
+        return alone.select(F.lit("intercept").alias("feature"), coefficient.alias("coefficient"), "odds_ratio")
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", stringOrderType="alphabetAsc") for c in cols]
     # dropLast leaves each factor's alphabetically last value as its baseline.
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=[f"{c}_v" for c in cols], dropLast=True)

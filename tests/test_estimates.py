@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.plans import estimates, navigation, study
@@ -88,3 +90,11 @@ def test_reach_factor_model_finds_the_known_odds(spark):
     got = {r.feature: r.coefficient for r in estimates.reach_factor_model(tables(spark, rows)).collect()}
     assert abs(got["intercept"] + np.log(3)) < 1e-3
     assert abs(got["device=desktop"] - 2 * np.log(3)) < 1e-3
+
+
+@pytest.mark.parametrize("events,expected", [
+    ([], []), ([event("a", 1, "view_item")], [("intercept", math.inf, math.inf)]), ([event("a", 1, "page_view")], [("intercept", -math.inf, 0.0)]),
+    ([event("a", 1, "view_item"), event("b", 1, "page_view"), event("c", 1, "page_view")], [("intercept", math.log(0.5), 0.5)]),
+])
+def test_factor_model_without_a_factor_that_varies(spark, events, expected):
+    assert [tuple(r) for r in estimates.reach_factor_model(tables(spark, events)).collect()] == expected
