@@ -30,11 +30,17 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-"
 #: Natural log-likelihood ratio per pair of characters from which a token is a secret.
 THRESHOLD = 0.5
 
+#: Texts are searched in pieces of about this many characters, so that time grows with length alone.
+PIECE = 4000
+#: A piece ends where no match can go on: after a character that no pattern allows, or after a
+#: space, unless next to a space, ":" or "=" (only there does an assignment hold spaces).
+_PIECES = rf"""(?s)(?:.{{{PIECE},}}?(?:[^\x20:=]\x20(?=[^\x20:=])|[^A-Za-z0-9+/_.=:"'\x20-])|.+)"""
+
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def _matches(text: Column, pattern: str, group: int, least: int, rough: str) -> Column:
-    """Spans (code points, end exclusive) and values of a pattern's matches.
+def _matches(text: Column, at: Column, pattern: str, group: int, least: int, rough: str) -> Column:
+    """Spans (code points, end exclusive) and values of a pattern's matches in a piece that starts ``at``.
 
     The texts between matches and the matches themselves alternate, so their lengths add
     up to positions. ``rough`` is a cheaper pattern without which there is no result.
@@ -42,7 +48,7 @@ def _matches(text: Column, pattern: str, group: int, least: int, rough: str) ->
     whole, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    start = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
@@ -56,13 +62,23 @@ def _matches(text: Column, pattern: str, group: int, least: int, rough: str) ->
 
 def find_spans(docs: DataFrame) -> DataFrame:
     """doc_id and the spans of each kind, with ``RANDOM`` for all long tokens outside the others."""
-    text = F.coalesce(docs["text"], F.lit(""))
     rough = {"assign": PATTERNS["assign"][0], "access": "AKIA[A-Z0-9]{16}", "hex": "[0-9a-f]{24}"}
-    found = docs.select("doc_id", *[_matches(text, p, g, n, rough[k]).alias(k) for k, (p, g, n) in PATTERNS.items()],
-                        _matches(text, TOKEN, 0, 20, TOKEN).alias("tokens"))
-    known = F.concat(*PATTERNS)
-    free = F.filter("tokens", lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    return found.select("doc_id", *PATTERNS, free.alias(RANDOM))
+
+    def search(text: Column, at: Column) -> Column:
+        return F.struct(*[_matches(text, at, p, g, n, rough[k]).alias(k) for k, (p, g, n) in PATTERNS.items()],
+                        _matches(text, at, TOKEN, 0, 20, TOKEN).alias("tokens"))
+
+    def free(piece: Column) -> Column:
+        known = F.concat(*[piece[k] for k in PATTERNS])
+        return F.filter(piece["tokens"], lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+
+    pieces = F.regexp_extract_all(F.coalesce(docs["text"], F.lit("")), F.lit(_PIECES), F.lit(0))
+    starts = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.array_append(done, F.element_at(done, -1) + F.length(p)))
+    found = (docs.select("doc_id", pieces.alias("pieces"))
+             .select("doc_id", "pieces", F.slice(starts, F.lit(1), F.size("pieces")).alias("starts"))
+             .select("doc_id", F.zip_with("pieces", "starts", search).alias("found")))
+    return found.select("doc_id", *[F.flatten(f"found.{k}").alias(k) for k in PATTERNS],
+                        F.flatten(F.transform("found", free)).alias(RANDOM))
 
 
 def _pairs(value: Column) -> Column:

@@ -6,6 +6,7 @@ import asyncio
 import hashlib
 import logging
 import os
+import random
 import re
 import socket
 import ssl
@@ -220,6 +221,19 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert ((held.score >= quality.ACCEPT) == (held.quality == 1)).mean() > 0.97
 
 
+def test_secrets_in_long_texts(spark):
+    # Credentials made up for the test, in texts of several pieces, against plain regular expressions.
+    rng = random.Random(3)
+    parts = ["word", "password = hunter2hunter2", "token:   'abcdef123'", "secret   =abc.def/1", "AKIA" + "Z9" * 10, "0123456789abcdef" * 2, "é𝄞", "api_key", "="]
+    texts = [rng.choice(["", " "]).join(rng.choice(parts) + rng.choice([" ", " ", "\n", ", ", ""]) for _ in range(n)) for n in (5, 700, 3000) for _ in range(4)]
+    got = secret_scan.secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for doc_id, found in got:
+        for kind, (pattern, group, least) in secret_scan.PATTERNS.items():
+
+            expected = [m.span() for m in re.finditer(pattern, texts[doc_id]) if len(m[group]) >= least]
+            assert [(s.start, s.end) for s in found if s.kind == kind] == expected
+
+
 def test_secrets(spark):
     # Credentials made up for the test.
     texts = ["password: hunter22 x", "Token = 'abc' é api_key=\"k3y-k3y\"", "AKIA" + "A1" * 8, "é " + "0a" * 12 + " 0a0a",
