@@ -182,10 +182,10 @@ def mixed_sizes(docs: DataFrame, shards: int, seed: int = 0, weights: Mapping[st
 def mix(docs: DataFrame, shards: int, seed: int = 0, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as it is taken.
 
-    An output shard lies in one partition, in random order. The sort spills to disk, so a
-    shard may exceed memory; choose ``shards`` so that each gives files of a useful size.
+    The rows are in order of output shard and random within it. A shard spreads over as many
+    partitions as its size needs, so ``shards`` does not limit the number of tasks.
     """
     taken = (_with_draws(docs, plan_mix(docs, shards, seed, weights), seed)
-             .select("row", "key", F.posexplode("shards").alias("copy", "shard")))
-    return (taken.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("key", "copy"))
-            .select("row.*"))
+             .select("row", F.posexplode("shards").alias("copy", "shard"), "key")
+             .select("row", "shard", F.xxhash64("key", "copy").alias("place")))
+    return taken.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select("row.*")
