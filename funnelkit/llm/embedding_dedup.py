@@ -3,8 +3,10 @@
 Each pass gives every vector a key of random hash bits (the sides of random hyperplanes)
 and sorts by it, so that similar vectors tend to stand close together. Within a sliding
 window of neighbours all cosines are computed exactly; the links that connect a window are
-kept, and their union over all passes gives the components. The number of passes follows
-from the number of vectors, so that the chance to miss a link stays the same.
+kept, and their union over all passes gives the components. Where vectors lie close together,
+more bits are needed to part them, and links are easier to miss. So a few trial sorts measure
+for each vector the chance that a pass brings it together with a similar one, and it takes
+part in as many passes as keep the chance of a missed link the same everywhere.
 
 Every link lies within a component, so links are then counted there, block against
 block. Equal vectors are combined before all this.
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
@@ -29,15 +31,16 @@ SIMILARITY = 0.9
 WINDOW = 256
 #: Accepted chance that no pass brings a pair at exactly SIMILARITY into one window.
 MISSED = 0.001
+#: Sorts that measure how densely the vectors lie.
+TRIALS = 8
 #: Vectors of a component that are counted against others at a time.
 BLOCK = 2000
 
 
-def passes_needed(vectors: int) -> int:
-    """A pair stays in one window if it agrees in the bits that part the corpus to windows."""
-    agree = 1 - math.acos(SIMILARITY) / math.pi
-    bits = max(0.0, math.log2(max(vectors, 1) / WINDOW)) + 1
-    return max(2, math.ceil(math.log(MISSED) / math.log(1 - agree**bits)))
+def passes_needed(chance: Column) -> Column:
+    """Passes for a vector that a pass brings together with a vector at SIMILARITY with this chance."""
+    missed = 1 - chance
+    return F.when(missed > 0, F.greatest(F.lit(2), F.ceil(math.log(MISSED) / F.log(missed)))).otherwise(F.lit(2)).cast("int")
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -103,7 +106,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     links = None
     for width, n in sizes:
         one = distinct.where(F.col("width") == width).select("id", "vector")
-        found = _passes(one, width, passes_needed(n))
+        found = _sorted_by_bits(_with_passes(one, n), 0).mapInArrow(_slide, "a long, b long")
         links = found if links is None else links.union(found)
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -118,21 +121,71 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
-def _passes(vectors: DataFrame, width: int, passes: int) -> DataFrame:
-    """Links found in all passes; each is a sort by its own 63 random bits."""
-    planes = np.random.default_rng(width).standard_normal((passes, width, 63))
-    weight = 1 << np.arange(62, -1, -1, dtype=np.int64)
+def _sides(x: np.ndarray, turn: int) -> np.ndarray:
+    """Signed distances of vectors from the 63 random hyperplanes of a turn."""
+    planes = np.random.default_rng([x.shape[1], turn + TRIALS]).standard_normal((x.shape[1], 63))
+    return x @ (planes / np.linalg.norm(planes, axis=0))
 
+
+def _keys(x: np.ndarray, turn: int) -> np.ndarray:
+    """On which sides of the hyperplanes each vector lies, as one number."""
+    return (_sides(x, turn) > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
+
+
+def _log_chances(x: np.ndarray, turn: int) -> np.ndarray:
+    """Log of the chance that a vector at SIMILARITY to x lies on the same side of the first 0 to 63 planes.
+
+    Its distance from a plane is about normal; a logistic curve stands for the normal one.
+    """
+    spread = math.sqrt((1 - SIMILARITY**2) / max(1, x.shape[1] - 1))
+    same = -np.log1p(np.exp(-1.702 * SIMILARITY / spread * np.abs(_sides(x, turn))))
+    return np.concatenate([np.zeros((len(x), 1)), np.cumsum(same, axis=1)], axis=1)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log of the chance to meet a similar vector, for each side of a row in a trial sort.
+
+    They surely meet if they agree in the bits that part the row from the one a window away.
+    Rows that are linked to that one don't count: a link to any of many such vectors joins all.
+    """
+    near, far = slice(None, -WINDOW), slice(WINDOW, None)
+    held: list[tuple] = []
+    for batch in batches:
+        held.append((batch["turn"].to_numpy(), batch["key"].to_numpy(), batch["id"].to_numpy(), _unit(batch["vector"])))
+        turn, key, ids, x = (np.concatenate([h[k] for h in held]) for k in range(4))
+        bits = np.minimum(63, 64 - np.frexp((key[near] ^ key[far]).astype(float))[1])
+        counts = (turn[near] == turn[far]) & (np.einsum("ij,ij->i", x[near], x[far]) < SIMILARITY)
+        for side in (near, far):
+            for one in np.unique(turn[side][counts]):
+                rows = np.flatnonzero(counts & (turn[side] == one))
+                chances = _log_chances(x[side][rows], int(one))[np.arange(len(rows)), bits[rows]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[side][rows]), pa.array(chances)], ["id", "chance"])
+        held = [(turn[-WINDOW:], key[-WINDOW:], ids[-WINDOW:], x[-WINDOW:])]
+
+
+def _sorted_by_bits(vectors: DataFrame, first: int) -> DataFrame:
+    """turn, key, id and vector, sorted by the bits of each turn from ``first`` in which a vector takes part."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _unit(batch["vector"]) if len(batch) else np.zeros((0, width))
-            for turn in range(passes):
-                key = (x @ planes[turn] > 0) @ weight
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), turn, np.int32)), pa.array(key), batch["id"], batch["vector"]], ["turn", "key", "id", "vector"])
-
-    keyed = vectors.mapInArrow(keys, "turn int, key long, id long, vector binary")
-    return (keyed.repartitionByRange("turn", "key").sortWithinPartitions("turn", "key", "id")
-            .mapInArrow(_slide, "a long, b long"))
+            end = batch["passes"].to_numpy() + first
+            for turn in range(first, end.max(initial=first)):
+                part = batch.filter(pa.array(end > turn))
+                key = _keys(_unit(part["vector"]), turn)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), turn, np.int32)), pa.array(key), part["id"], part["vector"]], ["turn", "key", "id", "vector"])
+
+    keyed = vectors.select("id", "vector", "passes").mapInArrow(keys, "turn int, key long, id long, vector binary")
+    return keyed.repartitionByRange("turn", "key").sortWithinPartitions("turn", "key", "id")
+
+
+def _with_passes(vectors: DataFrame, count: int) -> DataFrame:
+    """Adds to each of ``count`` vectors the number of passes in which it takes part."""
+    # The chance among evenly spread vectors, which half the planes part each time.
+    even = (1 - math.acos(SIMILARITY) / math.pi) ** (max(0.0, math.log2(count / WINDOW)) + 1)
+    error = F.coalesce(F.stddev("chance") / F.sqrt(F.count("chance")), F.lit(0.0))  # few trials: rather too low
+    measured = (_sorted_by_bits(vectors.withColumn("passes", F.lit(TRIALS)), -TRIALS)
+                .mapInArrow(_measure, "id long, chance double").groupBy("id").agg(F.exp(F.avg("chance") - error).alias("chance")))
+    chance = F.least(F.lit(even), "chance")  # ignores null
+    return stored(vectors.join(measured, "id", "left").select("id", "vector", passes_needed(chance).alias("passes")), "vector_passes")
 
 
 def _link_counts(placed: DataFrame) -> DataFrame:

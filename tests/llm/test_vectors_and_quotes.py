@@ -27,6 +27,22 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_links_among_vectors_that_lie_close_together(spark):
+    # Pairs with a cosine of about 0.93, all in one cluster with a mean cosine of 0.8.
+    rng = np.random.default_rng(8)
+
+    def unit(v):
+        return v / np.linalg.norm(v, axis=-1, keepdims=True)
+
+    apart = unit(rng.standard_normal((2000, 64)))
+    x = unit(np.repeat(0.8**0.5 * unit(rng.standard_normal(64)) + 0.13**0.5 * apart, 2, axis=0) + 0.07**0.5 * unit(rng.standard_normal((4000, 64))))
+    linked = (x @ x.T >= 0.9).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
+    found = sum(got.values())
+    assert linked.sum() > 1000 and found <= linked.sum()
+    assert found >= 0.998 * linked.sum()
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
