@@ -1,14 +1,16 @@
 """From raw export rows to flat events: session key, page path, category, order fields.
 
 Everything here is a projection of built-in expressions over the raw row, so it
-fuses into the scan's whole-stage codegen. The only shuffle is the optional exact
-de-duplication of whole rows (``distinct=True``), which hashes on every column and
-therefore spreads even a single very busy cookie evenly over all partitions.
+fuses into the scan's whole-stage codegen. There are two shuffles at most: the optional
+exact de-duplication of whole rows (``distinct=True``), which hashes on every column and
+therefore spreads even a single very busy cookie evenly over all partitions, and the
+lookup of page categories where there are very many rules.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from funnelkit.functions.rounding import to_cents
 
 SESSION_KEY = ["user_pseudo_id", "ga_session_id"]
 
+#: Up to so many category rules become one column expression; more are matched as data.
+COLUMN_RULES = 100
+
 _RULE_TYPE = T.StructType([
     T.StructField("rule_order", T.LongType()),
     T.StructField("category", T.StringType()),
@@ -42,8 +47,7 @@ class CategoryRule:
 def enabled_rules(rules: DataFrame) -> list[CategoryRule]:
     """The enabled category rules in priority order (lowest ``rule_order`` first).
 
-    The rules table is configuration, so it is read to the driver once and compiled
-    into a column expression.
+    The rules table is configuration, so it is read to the driver once.
     """
     rows = (rules.where(F.col("enabled"))
                  .select(F.col("rule_order").cast("long"), "pattern", "category")
@@ -67,6 +71,39 @@ def first_matching_rule(path: Column, rules: list[CategoryRule]) -> Column:
     return F.coalesce(*branches, F.lit(None).cast(_RULE_TYPE))
 
 
+def rules_of_paths(paths: DataFrame, rules: list[CategoryRule]) -> DataFrame:
+    """``page_path`` and ``rule`` (see ``first_matching_rule``) of each distinct path that a rule matches.
+
+    The rules are data, so the plan has the same size for any number of them. Each rule is
+    tested against a block of paths at a time, with a block for each shuffle partition.
+    """
+    all_rules = F.from_json(F.lit(json.dumps([asdict(r) for r in rules])),
+                            "array<struct<rule_order: bigint, pattern: string, category: string>>")
+    block = F.pmod(F.xxhash64("page_path"), F.lit(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    blocks = (paths.select("page_path").where(F.col("page_path").isNotNull()).distinct()
+              .withColumn("block", block).groupBy("block").agg(F.collect_list("page_path").alias("paths")))
+    # regexp_instr keeps the last pattern compiled; rlike would compile it for each path.
+    matched = (blocks.select("paths", F.explode(all_rules).alias("r"))
+               .select("r", F.explode(F.filter("paths", lambda p: F.regexp_instr(p, F.col("r.pattern")) > 0)).alias("page_path")))
+    return matched.groupBy("page_path").agg(F.min(F.struct("r.rule_order", "r.category")).alias("rule"))
+
+
+def with_category(df: DataFrame, rules: list[CategoryRule]) -> DataFrame:
+    """Adds ``rule_order`` and ``category`` of each row's ``page_path``; null if no rule matches.
+
+    Beyond ``COLUMN_RULES`` rules the distinct paths are matched first and joined back,
+    which reads ``df`` twice.
+    """
+    if len(rules) <= COLUMN_RULES:
+        ruled = df.withColumn("_rule", first_matching_rule(F.col("page_path"), rules))
+    else:
+        found = rules_of_paths(df, rules).select(F.col("page_path").alias("_path"), F.col("rule").alias("_rule"))
+        ruled = df.join(found, F.col("page_path") == F.col("_path"), "left").drop("_path")
+    return (ruled.withColumn("rule_order", F.col("_rule.rule_order"))
+                 .withColumn("category", F.col("_rule.category"))
+                 .drop("_rule"))
+
+
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Exact whole-row de-duplication (double sends collapse; resends with a new time stay)."""
     return raw.dropDuplicates()
@@ -89,10 +126,7 @@ def enrich(raw: DataFrame, rules: list[CategoryRule] | None = None) -> DataFrame
           .withColumn("transaction_id", F.col("ecommerce.transaction_id"))
           .withColumn("revenue", to_cents(F.col("ecommerce.purchase_revenue_in_usd"))))
     if rules is not None:
-        df = (df.withColumn("_rule", first_matching_rule(F.col("page_path"), rules))
-                .withColumn("rule_order", F.col("_rule.rule_order"))
-                .withColumn("category", F.col("_rule.category"))
-                .drop("_rule"))
+        df = with_category(df, rules)
     return df
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from funnelkit.functions.rounding import pct
 from funnelkit.operators.events import (
-    SESSION_KEY, distinct_rows, enabled_rules, enrich, first_matching_rule, session_events,
+    SESSION_KEY, distinct_rows, enabled_rules, enrich, session_events, with_category,
 )
 from funnelkit.operators.sequences import consecutive_pairs
 from funnelkit.operators.sessions import join_sessions
@@ -30,9 +30,7 @@ def page_categories(t: ExportTables) -> DataFrame:
     rules = enabled_rules(t.rules)
     paths = (enrich(distinct_rows(t.events)).where(F.col("page_path").isNotNull())
              .groupBy("page_path").agg(F.count(F.lit(1)).cast("long").alias("event_cnt")))
-    rule = first_matching_rule(F.col("page_path"), rules)
-    return paths.select("page_path", rule["rule_order"].alias("rule_order"),
-                        rule["category"].alias("category"), "event_cnt")
+    return with_category(paths, rules).select("page_path", "rule_order", "category", "event_cnt")
 
 
 def _page_views(t: ExportTables, distinct: bool = False) -> DataFrame:
