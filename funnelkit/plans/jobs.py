@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.plans import (
-    attribution, baskets, cohorts, commerce, comparisons, estimates, experiments, intervals, navigation, pricing, quality, reports,
-    segments, study,
+    attribution, baskets, cohorts, commerce, comparisons, estimates, experiments, intervals, navigation, patterns, pricing, quality,
+    reports, segments, study,
 )
 from funnelkit.sources.export import ExportTables, load_export, read_price_history
 from funnelkit.sources.publish import publish_csv, publish_table
@@ -78,6 +78,7 @@ page_exit_rates = on_folder(navigation.page_exit_rates)
 top_exit_pages = on_folder(navigation.top_exit_pages)
 exit_pages_by_class = on_folder(navigation.exit_pages_by_class)
 page_transitions = on_folder(navigation.page_transitions)
+page_patterns_before_leaving = on_folder(patterns.page_patterns_before_leaving)
 page_group_reach_probability = on_folder(navigation.page_group_reach_probability)
 
 order_table = on_folder(commerce.order_table, publish_table)
