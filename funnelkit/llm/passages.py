@@ -14,7 +14,9 @@ as it stays similar.
 
 The first document may hold only a part of what later ones share. Where a comparison gave
 no passage, every run of ``WORDS`` words around the window is therefore looked up as a
-whole, in all documents with the window's key.
+whole, in all documents with the window's key. What is still open, such as an edited
+passage behind a shorter version, is compared with every earlier document that has the key
+and enough of the same shingles around it; documents alike around it count as one.
 """
 
 from __future__ import annotations
@@ -220,6 +222,18 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["key", "doc_id", "place"])
 
 
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of all passages of ``WORDS`` words that hold a place, for each place."""
+    for batch in batches:
+        rows = []
+        for doc_id, places, text in zip(batch["doc_id"].to_pylist(), batch["places"].to_pylist(), batch["text"]):
+            shingles = shingle_hashes(word_hashes(text.as_py())).view(np.int64)
+            rows += [(doc_id, place, shingles[max(0, place - _SHINGLES + 1):place + _SHINGLES]) for place in places if place < len(shingles)]
+        ids, places, near = list(zip(*rows)) or [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(near, pa.list_(pa.int64()))],
+                                         ["doc_id", "place", "near"])
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages, and rows without first_id for the places that are in none."""
     last_text, b = b"", np.zeros(0, np.uint64)  # rows with the same first document mostly follow each other
@@ -272,10 +286,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         windows = _shared(texts.mapInArrow(_windows, "key long, doc_id long, place int"), "windows")
         aligned = stored(_compared(windows, texts), "aligned_windows")
         alone = aligned.where("first_id is null").select("doc_id", F.col("start_word").cast("int").alias("place")).distinct()
-        keys = stored(windows.join(alone, ["doc_id", "place"]).select("key").distinct(), "open_keys")
-        near = stored(windows.join(keys, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "open_places")
-        runs = _shared(near.join(texts, "doc_id").select("doc_id", "places", "text").mapInArrow(_whole_runs, "key long, doc_id long, place int"), "whole_runs")
-        return aligned.union(_compared(runs, texts)).where("first_id is not null").distinct()
+        near = _around(windows, alone, texts)
+        runs = _shared(near.mapInArrow(_whole_runs, "key long, doc_id long, place int"), "whole_runs")
+        repeated = stored(_compared(runs, texts), "aligned_runs").where("first_id is not null")
+        within = (alone["doc_id"] == repeated["doc_id"]) & alone["place"].between(repeated["start_word"], repeated["end_word"] - WIDTH)
+        still_alone = stored(alone.join(repeated, within, "left_anti"), "open_windows")
+        others = _compared(_alike(windows, still_alone, texts), texts)
+        return aligned.union(repeated).union(others).where("first_id is not null").distinct()
+
+
+def _around(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that have a key of the windows ``alone``, with the places of these keys."""
+    keys = stored(windows.join(alone, ["doc_id", "place"]).select("key").distinct(), "open_keys")
+    near = stored(windows.join(keys, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "open_places")
+    return near.join(texts, "doc_id").select("doc_id", "places", "text")
+
+
+def _alike(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
+    """The windows ``alone`` with each earlier document that has their key and may share a passage there.
+
+    A passage has the share ``SIMILARITY`` of its shingles in common, and so has some part of
+    ``WORDS`` words. Of documents with the same words around a key, the first one stands for all.
+    """
+    near = stored(_around(windows, alone, texts).mapInArrow(_surroundings, "doc_id long, place int, near array<long>"), "surroundings")
+    around = windows.select("key", "doc_id", "place", "first_id").join(near, ["doc_id", "place"])
+    kinds = stored(around.groupBy("key", "near").agg(F.min(F.struct("doc_id", "place")).alias("other")), "kinds_of_surroundings")
+    mine = stored(around.join(alone, ["doc_id", "place"], "left_semi"), "open_surroundings")
+    common = F.size(F.array_intersect(mine["near"], kinds["near"]))
+    return (mine.join(kinds, "key")
+            .where((F.col("other.doc_id") < F.col("doc_id")) & (F.col("other.doc_id") != F.col("first_id")) & (common >= SIMILARITY * _SHINGLES))
+            .select("doc_id", "place", F.col("other.doc_id").alias("first_id"), F.col("other.place").alias("first_place")))
 
 
 def _shared(rows: DataFrame, name: str) -> DataFrame:

@@ -177,6 +177,15 @@ def test_passages_behind_a_shorter_version(spark):
     assert _shared(spark, texts) == {(3 * i + 2, 3 * i + 1) for i in range(30)}
 
 
+def test_edited_passages_behind_a_shorter_version(spark):
+    texts = []
+    for i in range(30):
+        passage, at = words(8000 + i, 50), 5 + i
+        parts = passage[:45] if i % 2 else passage[-45:], passage, passage[:at] + ["changed"] + passage[at + 1:]
+        texts += [" ".join(words(9000 + 6 * i + k, 60) + p + words(9003 + 6 * i + k, 60)) for k, p in enumerate(parts)]
+    assert _shared(spark, texts) == {(3 * i + 2, 3 * i + 1) for i in range(30)}
+
+
 def test_passages_with_a_changed_word(spark):
     texts = []
     for i in range(80):
