@@ -2,9 +2,9 @@
 
 Everything here is a projection of built-in expressions over the raw row, so it
 fuses into the scan's whole-stage codegen. There are two shuffles at most: the optional
-exact de-duplication of whole rows (``distinct=True``), which hashes on every column and
-therefore spreads even a single very busy cookie evenly over all partitions, and the
-lookup of page categories where there are very many rules.
+exact de-duplication of whole rows (``distinct_rows``), which deals rows out by a digest of
+every column and therefore spreads even a single very busy cookie evenly over all
+partitions, and the lookup of page categories where there are very many rules.
 """
 
 from __future__ import annotations
@@ -22,6 +22,14 @@ from funnelkit.functions.rounding import to_cents
 
 SESSION_KEY = ["user_pseudo_id", "ga_session_id"]
 
+#: Digest of a whole raw row; only exact repeats share it.
+ROW_ID = "row_id"
+#: What session facts are made of, besides the page category.
+SESSION_EVENT_COLUMNS = [
+    *SESSION_KEY, "ga_session_number", "event_timestamp", "event_date", "event_name", "page_path",
+    "device_category", "medium", "country", "engaged", "engagement_ms",
+]
+
 #: Up to so many category rules become one column expression; more are matched as data.
 COLUMN_RULES = 100
 
@@ -104,25 +112,57 @@ def with_category(df: DataFrame, rules: list[CategoryRule]) -> DataFrame:
                  .drop("_rule"))
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Exact whole-row de-duplication (double sends collapse; resends with a new time stay)."""
-    return raw.dropDuplicates()
+def _zero_without_sign(value: Column, kind: T.DataType) -> Column:
+    """``value`` with every -0.0 within it as 0.0."""
+    if isinstance(kind, T.DoubleType):
+        return value + F.lit(0.0)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _zero_without_sign(x, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_zero_without_sign(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    return value
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """SHA-256 over every column of a raw row; only equal rows share it."""
+    def text(row: Column) -> Column:
+        return F.to_json(row, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+    whole = text(F.struct(*schema.names))
+    # Both zeros are equal, but are written differently.
+    plain = text(F.struct(*[_zero_without_sign(F.col(f.name), f.dataType).alias(f.name) for f in schema]))
+    return F.unhex(F.sha2(F.when(whole.contains("-0.0"), plain).otherwise(whole), 256))
+
+
+def distinct_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of enriched rows, one for each distinct raw row.
+
+    Double sends collapse, resends with a new time stay. Only the digest of a row and these
+    columns are shuffled, not the whole row.
+    """
+    return rows.select(ROW_ID, *columns).distinct().drop(ROW_ID)
 
 
 def enrich(raw: DataFrame, rules: list[CategoryRule] | None = None) -> DataFrame:
     """Raw rows plus derived columns; unused ones are pruned by the optimizer.
 
-    Adds ``ga_session_id``, ``ga_session_number``, ``page_location``, ``page_path``,
-    ``rule_order``, ``category`` (when ``rules`` is given), ``device_category``,
-    ``medium``, ``transaction_id`` and ``revenue``.
+    Adds ``row_id`` (see ``distinct_rows``), ``ga_session_id``, ``ga_session_number``,
+    ``page_location``, ``page_path``, ``rule_order``, ``category`` (when ``rules`` is given),
+    ``device_category``, ``medium``, ``country``, ``engaged``, ``engagement_ms``,
+    ``transaction_id`` and ``revenue``.
     """
+    engaged = F.exists("event_params", lambda p: (p["key"] == F.lit("session_engaged")) & (p["value"]["string_value"] == F.lit("1")))
     df = (raw
+          .withColumn(ROW_ID, row_digest(raw.schema))
           .withColumn("ga_session_id", param_int("ga_session_id"))
           .withColumn("ga_session_number", param_int("ga_session_number"))
           .withColumn("page_location", param_str("page_location"))
           .withColumn("page_path", page_path(F.col("page_location")))
           .withColumn("device_category", F.col("device.category"))
           .withColumn("medium", F.col("traffic_source.medium"))
+          .withColumn("country", F.col("geo.country"))
+          .withColumn("engaged", engaged)
+          .withColumn("engagement_ms", param_int("engagement_time_msec"))
           .withColumn("transaction_id", F.col("ecommerce.transaction_id"))
           .withColumn("revenue", to_cents(F.col("ecommerce.purchase_revenue_in_usd"))))
     if rules is not None:
@@ -132,15 +172,20 @@ def enrich(raw: DataFrame, rules: list[CategoryRule] | None = None) -> DataFrame
 
 def session_events(raw: DataFrame, rules: list[CategoryRule] | None = None,
                    distinct: bool = False) -> DataFrame:
-    """Enriched rows that belong to a session: both cookie and session id present."""
-    base = distinct_rows(raw) if distinct else raw
-    return enrich(base, rules).where(
+    """Enriched rows that belong to a session: both cookie and session id present.
+
+    Distinct ones have ``SESSION_EVENT_COLUMNS`` and, when ``rules`` is given, ``category``.
+    """
+    rows = enrich(raw, rules).where(
         F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    if not distinct:
+        return rows
+    return distinct_rows(rows, SESSION_EVENT_COLUMNS + (["category"] if rules is not None else []))
 
 
 def flatten_events(raw: DataFrame, rules: list[CategoryRule]) -> DataFrame:
     """One flat event per distinct raw row; nothing is dropped, missing values stay null."""
-    return enrich(distinct_rows(raw), rules).select(*FLAT_COLUMNS)
+    return distinct_rows(enrich(raw, rules), FLAT_COLUMNS)
 
 
 def events_in_period(flat: DataFrame, start: str, end: str) -> DataFrame:
@@ -152,5 +197,4 @@ def events_in_period(flat: DataFrame, start: str, end: str) -> DataFrame:
 def purchase_events(raw: DataFrame) -> DataFrame:
     """Distinct ``purchase`` rows projected to session key, time and transaction."""
     purchases = raw.where(F.col("event_name") == F.lit("purchase"))
-    return (enrich(distinct_rows(purchases))
-            .select("user_pseudo_id", "ga_session_id", "event_timestamp", "transaction_id"))
+    return distinct_rows(enrich(purchases), [*SESSION_KEY, "event_timestamp", "transaction_id"])

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.operators.events import distinct_rows, enrich
+from funnelkit.operators.events import SESSION_KEY, distinct_rows, enrich
+
+
+#: What orders are made of.
+ORDER_EVENT_COLUMNS = [*SESSION_KEY, "event_timestamp", "event_bundle_sequence_id", "transaction_id", "revenue", "ecommerce", "items"]
 
 
 def valid_transaction(tid: Column) -> Column:
@@ -14,10 +18,10 @@ def valid_transaction(tid: Column) -> Column:
 
 
 def purchase_rows(raw: DataFrame, distinct: bool = True) -> DataFrame:
-    """Enriched purchase rows with a valid transaction id (filter pushed below the de-duplication)."""
+    """Purchase rows with a valid transaction id: enriched, or ``ORDER_EVENT_COLUMNS`` of the distinct ones."""
     tid = F.col("ecommerce.transaction_id")
     rows = raw.where((F.col("event_name") == F.lit("purchase")) & valid_transaction(tid))
-    return enrich(distinct_rows(rows) if distinct else rows)
+    return distinct_rows(enrich(rows), ORDER_EVENT_COLUMNS) if distinct else enrich(rows)
 
 
 def order_table(raw: DataFrame) -> DataFrame:

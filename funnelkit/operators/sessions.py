@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.params import param_int
 from funnelkit.functions.timeutil import epoch_micros
 from funnelkit.operators.events import SESSION_KEY
 
@@ -106,9 +105,9 @@ def session_facts(events: DataFrame) -> DataFrame:
         # Tells the class without the distinct count, which then drops out of plans that don't return it.
         F.coalesce(F.bool_or((name == F.lit("page_view")) & F.col("page_path").isNotNull()), F.lit(False)).alias("browsed"),
         F.min("ga_session_number").alias("session_number"),
-        first_value(ts, unknown_if_blank(F.col("device.category"))).alias("device"),
-        first_value(ts, unknown_if_blank(F.col("traffic_source.medium"))).alias("channel"),
-        first_value(ts, unknown_if_blank(F.col("geo.country"))).alias("country"),
+        first_value(ts, unknown_if_blank(F.col("device_category"))).alias("device"),
+        first_value(ts, unknown_if_blank(F.col("medium"))).alias("channel"),
+        first_value(ts, unknown_if_blank(F.col("country"))).alias("country"),
         first_value(ts, F.col("event_date")).alias("session_day"),
         # The last page viewed: latest page view by time, the smallest path among views at that instant.
         F.min(F.when((name == F.lit("page_view")) & F.col("page_path").isNotNull(),
@@ -118,17 +117,12 @@ def session_facts(events: DataFrame) -> DataFrame:
                    F.lit(False)).alias("used_search"),
         F.min(F.when(name == F.lit("view_item_list"), ts)).alias("first_list_ts"),
         F.max(F.when(name == F.lit("view_item"), ts)).alias("last_detail_ts"),
-        F.coalesce(F.bool_or(F.col("_engaged")), F.lit(False)).alias("engaged"),
-        F.coalesce(F.sum(F.col("_engagement_ms")), F.lit(0)).cast("long").alias("engagement_ms"),
+        F.coalesce(F.bool_or(F.col("engaged")), F.lit(False)).alias("engaged"),
+        F.coalesce(F.sum(F.col("engagement_ms")), F.lit(0)).cast("long").alias("engagement_ms"),
     ]
     if "category" in events.columns:
         aggs.append(F.array_sort(F.collect_set("category")).alias("categories"))
-    prepared = (events
-                .withColumn("_engaged", F.exists(
-                    "event_params",
-                    lambda p: (p["key"] == F.lit("session_engaged")) & (p["value"]["string_value"] == F.lit("1"))))
-                .withColumn("_engagement_ms", param_int("engagement_time_msec")))
-    facts = prepared.groupBy(*SESSION_KEY).agg(*aggs)
+    facts = events.groupBy(*SESSION_KEY).agg(*aggs)
     return (facts
             .withColumn("reached", F.col("has_view_item"))
             .withColumn("purchased", F.col("has_purchase"))

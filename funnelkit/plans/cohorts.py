@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import pct
-from funnelkit.operators.events import distinct_rows
+from funnelkit.operators.events import distinct_rows, enrich
 from funnelkit.operators.sequences import gap_sessions, next_times
 from funnelkit.plans.study import facts
 from funnelkit.sources.export import ExportTables
@@ -19,8 +19,8 @@ WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 def inactivity_sessions(t: ExportTables, gap_minutes: int = 30) -> DataFrame:
     """Sessions cut by more than ``gap_minutes`` of inactivity per cookie, ignoring the session id."""
-    rows = distinct_rows(t.events.where(F.col("user_pseudo_id").isNotNull()))
-    return gap_sessions(rows.select("user_pseudo_id", "event_timestamp"), "user_pseudo_id",
+    rows = distinct_rows(enrich(t.events.where(F.col("user_pseudo_id").isNotNull())), ["user_pseudo_id", "event_timestamp"])
+    return gap_sessions(rows, "user_pseudo_id",
                         "event_timestamp", gap_minutes * 60)
 
 

@@ -12,6 +12,10 @@ from funnelkit.operators.events import SESSION_KEY, distinct_rows, enrich, sessi
 from funnelkit.operators.orders import ORDER_COLUMNS, order_table as build_order_table
 from funnelkit.sources.export import ExportTables
 
+#: What item analyses read of a session's events.
+ITEM_EVENT_COLUMNS = [*SESSION_KEY, "event_name", "event_timestamp", "items"]
+
+
 def zero_cents() -> Column:
     """A zero money amount."""
     return F.lit(0).cast("decimal(18,2)")
@@ -52,7 +56,9 @@ def order_revenue_check(t: ExportTables) -> DataFrame:
 
 
 def _session_items(t: ExportTables, names: list[str], distinct: bool = False) -> DataFrame:
-    ev = session_events(t.events, distinct=distinct).where(F.col("event_name").isin(*names))
+    ev = session_events(t.events).where(F.col("event_name").isin(*names))
+    if distinct:
+        ev = distinct_rows(ev, ITEM_EVENT_COLUMNS)
     return ev.select(*SESSION_KEY, "event_name", "event_timestamp", F.explode("items").alias("it"))
 
 
@@ -71,7 +77,7 @@ def abandoned_cart_items(t: ExportTables) -> DataFrame:
 
 def list_position_ctr(t: ExportTables) -> DataFrame:
     """Click-through of list impressions by the position the product was shown at."""
-    rows = session_events(t.events, distinct=True)
+    rows = distinct_rows(session_events(t.events), ITEM_EVENT_COLUMNS)
     imps = (rows.where(F.col("event_name") == "view_item_list")
                 .select(*SESSION_KEY, "event_timestamp", F.explode("items").alias("it"))
                 .where(valid_item(F.col("it.item_id")) & F.col("it.item_list_index").isNotNull())
@@ -98,8 +104,8 @@ def item_list_funnel(t: ExportTables) -> DataFrame:
     it. Both sides are reduced to one row per (session, product) before the join,
     so a busy session is spread over its products.
     """
-    rows = session_events(t.events.where(F.col("event_name").isin("view_item_list", "view_item", "add_to_cart")),
-                          distinct=True)
+    rows = distinct_rows(session_events(t.events.where(F.col("event_name").isin("view_item_list", "view_item", "add_to_cart"))),
+                         ITEM_EVENT_COLUMNS)
     items = (rows.select(*SESSION_KEY, "event_name", "event_timestamp", F.explode("items").alias("it"))
                  .where(valid_item(F.col("it.item_id"))))
     list_name = F.col("it.item_list_name")
@@ -146,7 +152,7 @@ def _order_lines(t: ExportTables) -> DataFrame:
 
 def item_performance(t: ExportTables) -> DataFrame:
     """Per product: impressions, detail views, cart units, units sold, item revenue, catalog presence."""
-    rows = distinct_rows(t.events.where(F.col("event_name").isin("view_item_list", "view_item", "add_to_cart")))
+    rows = distinct_rows(enrich(t.events.where(F.col("event_name").isin("view_item_list", "view_item", "add_to_cart"))), ["event_name", "items"])
     ev = (rows.select("event_name", F.explode("items").alias("it"))
               .select("event_name", F.col("it.item_id").alias("item_id"), F.col("it.quantity").alias("q")))
     zero = F.lit(0).cast("long")
@@ -199,7 +205,7 @@ def catalog_category_clean(t: ExportTables) -> DataFrame:
 
 def items_unknown_to_catalog(t: ExportTables) -> DataFrame:
     """Product ids mentioned by events but missing from the catalog, with where and when."""
-    rows = distinct_rows(t.events.where(F.col("items").isNotNull()))
+    rows = distinct_rows(enrich(t.events.where(F.col("items").isNotNull())), ["event_timestamp", "event_name", "items"])
     ids = F.array_distinct(F.transform("items", lambda x: x["item_id"]))
     mentions = (rows.select("event_timestamp", "event_name", F.explode(ids).alias("item_id"))
                     .where(valid_item(F.col("item_id"))))
@@ -213,7 +219,7 @@ def items_unknown_to_catalog(t: ExportTables) -> DataFrame:
 
 def catalog_price_drift(t: ExportTables) -> DataFrame:
     """Per catalog product: how often event prices differ from the list price, and the price range."""
-    rows = distinct_rows(t.events.where(F.col("items").isNotNull()))
+    rows = distinct_rows(enrich(t.events.where(F.col("items").isNotNull())), ["items"])
     entries = (rows.select(F.explode("items").alias("it"))
                    .select(F.col("it.item_id").alias("item_id"), F.col("it.price_in_usd").alias("price"))
                    .where(F.col("price").isNotNull()))

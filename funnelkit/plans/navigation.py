@@ -28,7 +28,7 @@ EXIT = "exit"
 def page_categories(t: ExportTables) -> DataFrame:
     """Category and winning rule of every distinct page path, with its distinct rows."""
     rules = enabled_rules(t.rules)
-    paths = (enrich(distinct_rows(t.events)).where(F.col("page_path").isNotNull())
+    paths = (distinct_rows(enrich(t.events).where(F.col("page_path").isNotNull()), ["page_path"])
              .groupBy("page_path").agg(F.count(F.lit(1)).cast("long").alias("event_cnt")))
     return with_category(paths, rules).select("page_path", "rule_order", "category", "event_cnt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import frac, to_cents
-from funnelkit.operators.events import distinct_rows
+from funnelkit.operators.events import distinct_rows, enrich
 from funnelkit.plans.commerce import price_status
 from funnelkit.sources.export import ExportTables
 
@@ -32,7 +32,7 @@ def price_at(ts: Column, periods: Column) -> Column:
 
 def shown_prices(t: ExportTables, history: DataFrame) -> DataFrame:
     """Every price shown for a catalog product: item_id, event_timestamp, price, catalog_price and list_price."""
-    entries = (distinct_rows(t.events.where(F.col("items").isNotNull()))
+    entries = (distinct_rows(enrich(t.events.where(F.col("items").isNotNull())), ["event_timestamp", "items"])
                .select("event_timestamp", F.explode("items").alias("it"))
                .select("event_timestamp", F.col("it.item_id").alias("item_id"), F.col("it.price_in_usd").alias("price"))
                .where(F.col("price").isNotNull()))

@@ -10,7 +10,7 @@ from funnelkit.functions.params import has_param_int
 from funnelkit.functions.rounding import pct
 from funnelkit.operators import funnel as fn
 from funnelkit.operators.events import (
-    SESSION_KEY, distinct_rows, enabled_rules, enrich, events_in_period, flatten_events,
+    ROW_ID, SESSION_KEY, distinct_rows, enabled_rules, enrich, events_in_period, flatten_events,
     purchase_events as purchase_rows_of, session_events,
 )
 from funnelkit.operators.orders import valid_transaction
@@ -61,8 +61,8 @@ def event_validation(t: ExportTables) -> DataFrame:
 
 def duplicate_rate_by_date(t: ExportTables) -> DataFrame:
     """Per export day: rows delivered, distinct rows, exact repeats and the repeat rate."""
-    copies = (t.events.where(F.col("event_date").isNotNull())
-                      .groupBy(*t.events.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    copies = (enrich(t.events.where(F.col("event_date").isNotNull()))
+              .groupBy("event_date", ROW_ID).agg(F.count(F.lit(1)).alias("_copies")))
     return (copies.groupBy("event_date")
                   .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))
                      .withColumn("repeats", F.col("rows") - F.col("distinct_rows"))
@@ -73,7 +73,7 @@ def late_arrival_report(t: ExportTables) -> DataFrame:
     """Per event day: distinct rows, rows received over an hour late, and the longest delay."""
     delay = F.col("event_server_timestamp_offset")
     late = delay > F.lit(3_600_000_000)
-    return (distinct_rows(t.events).groupBy("event_date")
+    return (distinct_rows(enrich(t.events), ["event_date", "event_server_timestamp_offset"]).groupBy("event_date")
             .agg(F.count(F.lit(1)).cast("long").alias("rows"),
                  F.count_if(late).cast("long").alias("late_rows"),
                  (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"))
@@ -83,7 +83,7 @@ def late_arrival_report(t: ExportTables) -> DataFrame:
 
 def daily_event_counts(t: ExportTables) -> DataFrame:
     """Distinct rows, cookies and sessions per event day and event name."""
-    ev = enrich(distinct_rows(t.events))
+    ev = distinct_rows(enrich(t.events), ["event_date", "event_name", *SESSION_KEY])
     session = F.when(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull(),
                      F.struct(*SESSION_KEY))
     return ev.groupBy("event_date", "event_name").agg(
@@ -92,10 +92,9 @@ def daily_event_counts(t: ExportTables) -> DataFrame:
         F.count_distinct(session).cast("long").alias("sessions"))
 
 
-def _cookie_rows(t: ExportTables, distinct: bool = True) -> DataFrame:
+def _cookie_rows(t: ExportTables) -> DataFrame:
     c = F.col("user_pseudo_id")
-    rows = t.events.where(c.isNotNull() & (c != F.lit("")))
-    return enrich(distinct_rows(rows) if distinct else rows)
+    return enrich(t.events.where(c.isNotNull() & (c != F.lit(""))))
 
 
 def heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
@@ -104,7 +103,7 @@ def heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
     The total is a scalar subquery, so the per-cookie table is never gathered.
     At most ``1 / min_share`` cookies qualify.
     """
-    rows = _cookie_rows(t)
+    rows = distinct_rows(_cookie_rows(t), [*SESSION_KEY, "event_name"])
     total = rows.agg(F.count(F.lit(1)).cast("long")).scalar()
     name = F.col("event_name")
     per = rows.groupBy("user_pseudo_id").agg(
@@ -121,20 +120,19 @@ def heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
 def funnel_without_heavy_cookies(t: ExportTables, min_share: float = 0.01) -> DataFrame:
     """The closed funnel with rates after removing every row of heavy cookies."""
     heavy = heavy_cookies(t, min_share).select("user_pseudo_id")
-    kept = t.events.join(heavy, "user_pseudo_id", "left_anti")
-    f = session_facts(session_events(kept))
+    f = session_facts(session_events(t.events)).join(heavy, "user_pseudo_id", "left_anti")
     return fn.with_rates(fn.stage_counts(f, "closed")).select(*fn.REPORT_COLUMNS)
 
 
 def cookie_summary(t: ExportTables) -> DataFrame:
     """One row per cookie: activity span, distinct rows, sessions, reach, orders and revenue."""
-    rows = _cookie_rows(t)
+    raw = _cookie_rows(t)
+    rows = distinct_rows(raw, ["user_pseudo_id", "event_timestamp", "user_first_touch_timestamp"])
     activity = rows.groupBy("user_pseudo_id").agg(
         F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
         F.count(F.lit(1)).cast("long").alias("events"),
         F.min("user_first_touch_timestamp").alias("first_touch"))
     # Repeated rows change neither sessions nor orders, so these read the log as it is.
-    raw = _cookie_rows(t, distinct=False)
     sessions = (raw.where(F.col("ga_session_id").isNotNull())
                     .groupBy("user_pseudo_id", "ga_session_id")
                     .agg(F.bool_or(F.col("event_name") == "view_item").alias("reached"))
@@ -182,7 +180,6 @@ def events_with_class(t: ExportTables) -> DataFrame:
     The classes are written first: Spark splits a busy session in a join only when
     both sides come straight from a shuffle, not from an aggregate.
     """
-    ev = session_events(t.events, distinct=True)
+    ev = distinct_rows(session_events(t.events), [*SESSION_KEY, "event_timestamp", "event_name", "page_path"])
     classes = stored_rows(session_facts(session_events(t.events)).select(*SESSION_KEY, "fail_type"), "session_classes")
-    return (ev.select(*SESSION_KEY, "event_timestamp", "event_name", "page_path")
-              .join(classes, SESSION_KEY, "inner"))
+    return ev.join(classes, SESSION_KEY, "inner")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.rounding import frac, pct, round_half_up
 from funnelkit.operators import funnel as fn
-from funnelkit.operators.events import SESSION_KEY, enabled_rules, session_events
+from funnelkit.operators.events import SESSION_KEY, distinct_rows, enabled_rules, session_events
 from funnelkit.operators.orders import order_value, revenue_orders
 from funnelkit.operators.sequences import lower_quantile
 from funnelkit.operators.sessions import REACHED, EXPLORED, depth_bin, join_sessions, number_bin
@@ -230,12 +230,12 @@ def ab_sample_size_by_channel(t: ExportTables) -> DataFrame:
 
 def time_to_purchase(t: ExportTables) -> DataFrame:
     """Per purchasing session: time and distinct rows from its start to its first purchase."""
-    ev = session_events(t.events, distinct=True)
+    ev = distinct_rows(session_events(t.events), [*SESSION_KEY, "event_timestamp", "event_name"])
     firsts = (ev.groupBy(*SESSION_KEY)
                 .agg(F.min("event_timestamp").alias("start_ts"),
                      F.min(F.when(F.col("event_name") == "purchase", F.col("event_timestamp"))).alias("first_purchase_ts"))
                 .where(F.col("first_purchase_ts").isNotNull()))
-    counts = (join_sessions(ev.select(*SESSION_KEY, "event_timestamp", "event_name"), firsts.drop("start_ts"))
+    counts = (join_sessions(ev, firsts.drop("start_ts"))
                 .where(F.col("event_timestamp") < F.col("first_purchase_ts"))
                 .groupBy(*SESSION_KEY, "_part")
                 .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views")))

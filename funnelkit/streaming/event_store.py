@@ -8,21 +8,13 @@ replaces exactly what it wrote, so a load that was stopped is simply repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators.events import FLAT_COLUMNS, CategoryRule, distinct_rows, enrich
+from funnelkit.operators.events import FLAT_COLUMNS, ROW_ID, CategoryRule, enrich
 from funnelkit.plans.quality import VALIDATION_COLUMNS, split_valid, validation_reason
 from funnelkit.streaming.store import BATCH, VersionedTable, store_path
 
-ROW_ID = "row_id"
-
-
-def row_digest(columns: list[str]) -> Column:
-    """SHA-256 over every column of a raw row; only exact repeats share it."""
-    whole = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(whole, 256))
-
 
 class EventStore:
     """Stores under ``root``: flat events by day, quarantined rows, and what each load received."""
@@ -40,7 +32,7 @@ class EventStore:
             batch.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"), F.count(validation_reason()).alias("quarantined")), batch_id)
         passed, failed = split_valid(batch)
         self.failed.write(failed.select(*VALIDATION_COLUMNS, "reason"), batch_id)
-        fresh = enrich(distinct_rows(passed).withColumn(ROW_ID, row_digest(batch.columns)), self.rules).select(*FLAT_COLUMNS, ROW_ID)
+        fresh = enrich(passed, self.rules).select(*FLAT_COLUMNS, ROW_ID).distinct()
         earlier = self._stored_before(batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier, ROW_ID, "left_anti")
