@@ -17,9 +17,13 @@ from funnelkit.streaming.sessions import OrderUpkeep, SessionUpkeep
 from funnelkit.streaming.store import BATCH, VersionedTable, store_path
 
 
+#: Goes up when stored tables change their columns, so that jobs start anew beside older state.
+LAYOUT = "layout-2"
+
+
 def state_root(spark: SparkSession, job: str, source: str) -> str:
     """State folder of ``job`` for one input ``source`` (inputs never share state)."""
-    return job_dir(spark, job, source_key(spark, source))
+    return job_dir(spark, job, LAYOUT, source_key(spark, source))
 
 
 def stream_export(spark: SparkSession, events_path: str, checkpoint: str, handle_batch,

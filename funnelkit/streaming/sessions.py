@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.params import param_int
 from funnelkit.operators import funnel as fn
-from funnelkit.operators.events import SESSION_KEY, CategoryRule, session_events
+from funnelkit.operators.events import (
+    ROW_ID, SESSION_EVENT_COLUMNS, SESSION_KEY, CategoryRule, distinct_rows, session_events, with_category,
+)
 from funnelkit.operators.orders import ORDER_COLUMNS, order_table, valid_transaction
 from funnelkit.operators.sessions import SESSION_TABLE_COLUMNS, session_facts
 from funnelkit.sources.export import GA_EVENTS_SCHEMA
@@ -33,34 +34,32 @@ def session_day_of(sid) -> F.Column:
 
 
 class SessionUpkeep:
-    """Stores under ``root``: raw session rows, session versions and daily funnel deltas."""
+    """Stores under ``root``: session events, session versions and daily funnel deltas."""
 
     def __init__(self, spark: SparkSession, root: str, rules: list[CategoryRule], daily: bool = True):
         self.spark = spark
         self.rules = rules
         self.keep_daily = daily
-        self.rows = VersionedTable(spark, store_path(root, "rows"), [], [SESSION_DAY])
+        self.rows = VersionedTable(spark, store_path(root, "session_events"), [], [SESSION_DAY])
         self.sessions = VersionedTable(spark, store_path(root, "sessions"), SESSION_KEY, [SESSION_DAY])
         self.daily = VersionedTable(spark, store_path(root, "daily_deltas"), ["event_date", "step"])
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw export rows; loading a batch twice changes nothing."""
-        sid = param_int("ga_session_id")
-        keyed = (batch.where(F.col("user_pseudo_id").isNotNull() & sid.isNotNull())
-                      .withColumn(SESSION_DAY, session_day_of(sid)))
+        keyed = (session_events(batch).select(ROW_ID, *SESSION_EVENT_COLUMNS)
+                 .withColumn(SESSION_DAY, session_day_of(F.col("ga_session_id"))))
         self.rows.write(keyed, batch_id)
         stored = self.rows.versions(upto=batch_id)
         if stored is None:
             return
         touched = (stored.where(F.col(BATCH) == F.lit(int(batch_id)))
-                         .select("user_pseudo_id", sid.alias("ga_session_id"), SESSION_DAY).distinct())
+                         .select(*SESSION_KEY, SESSION_DAY).distinct())
         # The set of session days a batch touches is bounded by the calendar.
         days = [r[0] for r in touched.select(SESSION_DAY).distinct().collect()]
         if not days:
             return
-        stored = stored.where(F.col(SESSION_DAY).isin(days)).drop(BATCH).withColumn("ga_session_id", sid)
-        mine = stored.join(touched.drop(SESSION_DAY), SESSION_KEY, "left_semi").drop("ga_session_id", SESSION_DAY)
-        facts = session_facts(session_events(mine, self.rules, distinct=True))
+        mine = stored.where(F.col(SESSION_DAY).isin(days)).join(touched.drop(SESSION_DAY), SESSION_KEY, "left_semi")
+        facts = session_facts(with_category(distinct_rows(mine, SESSION_EVENT_COLUMNS), self.rules))
         fresh = facts.withColumn(SESSION_DAY, session_day_of(F.col("ga_session_id")))
         old = self.sessions.current(before=batch_id, where=F.col(SESSION_DAY).isin(days))
         self.sessions.write(fresh, batch_id)

@@ -114,3 +114,9 @@ def test_merge_loads_only_what_changed(spark, tmp_path):
     late.events.write.mode("append").parquet(f"{folder}/ga_events.parquet")
     assert rows_of(sessions_incremental_merge(spark, folder)) == rows_of(study.session_rollup(load_export(spark, folder)))
     assert set(written) < set(files())
+
+
+def test_only_what_sessions_need_is_stored(spark, tmp_path):
+    upkeep = SessionUpkeep(spark, str(tmp_path), [])
+    upkeep.load_batch(tables(spark, [event("a", 1, "page_view", url="https://shop.example/")]).events, 0)
+    assert not set(upkeep.rows.versions().columns) & {"event_params", "items", "ecommerce", "device"}
