@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from funnelkit.operators.events import distinct_rows, enrich
-from funnelkit.plans import segments, study
+from funnelkit.plans import quality, segments, study
 from tests.helpers import event, item, tables
 
 
@@ -28,6 +28,7 @@ def shuffled_columns(df) -> set[str]:
 @pytest.mark.parametrize("query", [
     study.event_flatten,
     segments.time_to_purchase,
+    quality.cookie_summary,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
