@@ -31,6 +31,7 @@ def shuffled_columns(df) -> set[str]:
     quality.cookie_summary,
     quality.events_with_class,
     study.session_rollup,
+    quality.funnel_without_heavy_cookies,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
