@@ -32,6 +32,7 @@ def shuffled_columns(df) -> set[str]:
     quality.events_with_class,
     study.session_rollup,
     quality.funnel_without_heavy_cookies,
+    segments.session_duration_by_class,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
