@@ -33,6 +33,7 @@ def shuffled_columns(df) -> set[str]:
     study.session_rollup,
     quality.funnel_without_heavy_cookies,
     segments.session_duration_by_class,
+    quality.daily_event_counts,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
