@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from funnelkit.operators.events import distinct_rows, enrich
-from funnelkit.plans import quality, segments, study
+from funnelkit.plans import cohorts, quality, segments, study
 from tests.helpers import event, item, tables
 
 
@@ -34,6 +34,7 @@ def shuffled_columns(df) -> set[str]:
     quality.funnel_without_heavy_cookies,
     segments.session_duration_by_class,
     quality.daily_event_counts,
+    cohorts.inactivity_sessions,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
