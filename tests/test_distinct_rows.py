@@ -36,6 +36,7 @@ def shuffled_columns(df) -> set[str]:
     quality.daily_event_counts,
     cohorts.inactivity_sessions,
     segments.engagement_by_class,
+    quality.heavy_cookies,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
