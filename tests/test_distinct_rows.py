@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from funnelkit.operators.events import distinct_rows, enrich
-from funnelkit.plans import cohorts, quality, segments, study
+from funnelkit.plans import cohorts, navigation, quality, segments, study
 from tests.helpers import event, item, tables
 
 
@@ -37,6 +37,7 @@ def shuffled_columns(df) -> set[str]:
     cohorts.inactivity_sessions,
     segments.engagement_by_class,
     quality.heavy_cookies,
+    navigation.page_categories,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
