@@ -38,6 +38,7 @@ def shuffled_columns(df) -> set[str]:
     segments.engagement_by_class,
     quality.heavy_cookies,
     navigation.page_categories,
+    quality.late_arrival_report,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
