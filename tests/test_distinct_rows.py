@@ -39,6 +39,7 @@ def shuffled_columns(df) -> set[str]:
     quality.heavy_cookies,
     navigation.page_categories,
     quality.late_arrival_report,
+    quality.duplicate_rate_by_date,
 ])
 def test_whole_rows_are_not_shuffled(spark, query):
     t = tables(spark, [event("a", 1, "page_view", url="https://shop.example/")])
