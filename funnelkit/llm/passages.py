@@ -15,8 +15,9 @@ as it stays similar.
 The first document may hold only a part of what later ones share. Where a comparison gave
 no passage, every run of ``WORDS`` words around the window is therefore looked up as a
 whole, in all documents with the window's key. What is still open, such as an edited
-passage behind a shorter version, is compared with every earlier document that has the key
-and enough of the same shingles around it; documents alike around it count as one.
+passage behind a shorter version, is searched in the words around the key of every earlier
+document that has it, and compared with the first one that shares a passage there and with
+later ones that share more.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ MISSED, FOUND = 0.001, 0.78
 HASHES = math.ceil(math.log(MISSED) / math.log(1 - FOUND))
 #: Shingles of short texts that are worked on at once.
 TOGETHER = 200_000
+#: Surroundings of a common key, of either kind, that are compared in one task.
+BLOCK = 100
 _SHINGLES = WORDS - WIDTH + 1
 _STRETCH = _SHINGLES // 4
 _SEEDS = np.random.default_rng(50).integers(1, 2**63, HASHES, dtype=np.uint64)
@@ -223,15 +226,62 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of all passages of ``WORDS`` words that hold a place, for each place."""
+    """The shingles of all passages of ``WORDS`` words that hold a place, for each place with its key.
+
+    Half of each hash is enough to choose what to compare. Places that no such passage holds are left out.
+    """
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("alone", pa.bool_()), ("near", pa.binary())])
     for batch in batches:
         rows = []
         for doc_id, places, text in zip(batch["doc_id"].to_pylist(), batch["places"].to_pylist(), batch["text"]):
-            shingles = shingle_hashes(word_hashes(text.as_py())).view(np.int64)
-            rows += [(doc_id, place, shingles[max(0, place - _SHINGLES + 1):place + _SHINGLES]) for place in places if place < len(shingles)]
-        ids, places, near = list(zip(*rows)) or [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(near, pa.list_(pa.int64()))],
-                                         ["doc_id", "place", "near"])
+            shingles = shingle_hashes(word_hashes(text.as_py())).astype(np.uint32)
+            if len(shingles) >= _SHINGLES:
+                rows += [(p["key"], doc_id, p["place"], p["alone"], shingles[max(0, p["place"] - _SHINGLES + 1):p["place"] + _SHINGLES].tobytes())
+                         for p in places if p["place"] < len(shingles)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
+
+
+def _partners(rows: pa.Table) -> pa.Table:
+    """For each searched row of a block, the earlier documents that share passages around the key.
+
+    A later one of them counts only where its passage goes beyond those of the ones before.
+    """
+    rows = rows.sort_by("doc_id")
+    ids, places = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
+    searched = rows["searched"].to_numpy()
+    near = [np.frombuffer(n, np.uint32) for n in rows["near"].to_pylist()]
+    at = np.minimum(places, _SHINGLES - 1).tolist()
+    others = np.flatnonzero(~searched)
+    shingles = np.concatenate([near[o] for o in others])
+    starts = np.cumsum([0, *[len(near[o]) for o in others[:-1]]])
+
+    found = []
+    for i in np.flatnonzero(searched):
+        a = near[i]
+        left = others[(ids[others] < ids[i]) & (np.add.reduceat(np.isin(shingles, a), starts, dtype=np.int64) >= SIMILARITY * _SHINGLES)].tolist()
+        start = stop = at[i]
+        beyond = set(a.tolist())
+        for o in left:
+            if beyond.isdisjoint(near[o].tolist()):
+                continue
+            passage = _shared_passage(a, near[o], at[i], at[o])
+            if passage and (passage[0] < start or passage[1] > stop):
+                found.append((ids[i], places[i], ids[o], places[o]))
+                start, stop = min(start, passage[0]), max(stop, passage[1])
+                beyond = {*a[:start].tolist(), *a[stop:].tolist()}
+    columns = list(zip(*found)) or [[]] * 4
+    return pa.table({name: pa.array(c, kind) for name, c, kind in zip(
+        ["doc_id", "place", "first_id", "first_place"], columns, [pa.int64(), pa.int32()] * 2)})
+
+
+def _shared_passage(a: np.ndarray, b: np.ndarray, place: int, other: int) -> tuple[int, int] | None:
+    """Start and end in ``a`` of the passage that holds ``a[place]`` and ``b[other]``, if it has ``WORDS`` words."""
+    if a[place] != b[other]:
+        return None
+    chain = _chain(a, b, place, other)
+    runs = similar_stretch(chain, _holds(chain, place, other))
+    start, stop = int(runs[0, 0]), int(runs[-1, 0] + runs[-1, 2])
+    return (start, stop) if stop - start >= _SHINGLES else None
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,19 +353,34 @@ def _around(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame
 
 
 def _alike(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
-    """The windows ``alone`` with each earlier document that has their key and may share a passage there.
+    """The windows ``alone`` with the earlier documents that share a passage around their key.
 
-    A passage has the share ``SIMILARITY`` of its shingles in common, and so has some part of
-    ``WORDS`` words. Of documents with the same words around a key, the first one stands for all.
+    Of documents with the same words around a key, the first one stands for all: the others
+    share these words with it. Rows of a common key are dealt into blocks, each of which is
+    searched in one task, so pairs of documents without a passage are never written.
     """
-    near = stored(_around(windows, alone, texts).mapInArrow(_surroundings, "doc_id long, place int, near array<long>"), "surroundings")
-    around = windows.select("key", "doc_id", "place", "first_id").join(near, ["doc_id", "place"])
-    kinds = stored(around.groupBy("key", "near").agg(F.min(F.struct("doc_id", "place")).alias("other")), "kinds_of_surroundings")
-    mine = stored(around.join(alone, ["doc_id", "place"], "left_semi"), "open_surroundings")
-    common = F.size(F.array_intersect(mine["near"], kinds["near"]))
-    return (mine.join(kinds, "key")
-            .where((F.col("other.doc_id") < F.col("doc_id")) & (F.col("other.doc_id") != F.col("first_id")) & (common >= SIMILARITY * _SHINGLES))
-            .select("doc_id", "place", F.col("other.doc_id").alias("first_id"), F.col("other.place").alias("first_place")))
+    keys = stored(windows.join(alone, ["doc_id", "place"]).select("key").distinct(), "alone_keys")
+    places = (windows.join(keys, "key").join(alone.withColumn("alone", F.lit(True)), ["doc_id", "place"], "left")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", F.col("alone").isNotNull().alias("alone"))).alias("places")))
+    around = (stored(places, "alone_places").join(texts, "doc_id").select("doc_id", "places", "text")
+              .mapInArrow(_surroundings, "key long, doc_id long, place int, alone boolean, near binary"))
+    kinds = stored(around.groupBy("key", "near").agg(F.min(F.struct("doc_id", "place", "alone")).alias("first"))
+                   .select("key", "near", "first.*"), "surroundings")
+    sizes = (kinds.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+                                      F.ceil(F.count_if("alone") / BLOCK).cast("int").alias("searched_blocks"),
+                                      F.count(F.lit(1)).alias("n"))
+             .where("n > 1 and searched_blocks > 0"))
+    sized = kinds.join(sizes, "key")
+
+    def dealt(rows: DataFrame, own: str, other: str, searched: bool) -> DataFrame:
+        mine = F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return (rows.select("key", mine, every, F.lit(searched).alias("searched"), "doc_id", "place", "near")
+                .select("key", "blocks", "searched_blocks", "searched", "doc_id", "place", "near"))
+
+    blocks = dealt(sized.where("alone"), "searched_blocks", "blocks", True).union(dealt(sized, "blocks", "searched_blocks", False))
+    return (blocks.groupBy("key", "blocks", "searched_blocks")
+            .applyInArrow(_partners, "doc_id long, place int, first_id long, first_place int"))
 
 
 def _shared(rows: DataFrame, name: str) -> DataFrame:

@@ -186,6 +186,14 @@ def test_edited_passages_behind_a_shorter_version(spark):
     assert _shared(spark, texts) == {(3 * i + 2, 3 * i + 1) for i in range(30)}
 
 
+def test_many_edited_passages_behind_a_shorter_version_need_few_pairs(spark):
+    passage = words(8500, 50)
+    parts = [passage[:45]] + [passage[:5 + i] + [f"changed{i}"] + passage[6 + i:] for i in range(40)]
+    found = _shared(spark, [" ".join(words(9500 + 2 * k, 60) + p + words(9501 + 2 * k, 60)) for k, p in enumerate(parts)])
+    assert {a for a, _ in found} == set(range(2, 41))
+    assert len(found) < 780 / 4  # not each pair
+
+
 def test_passages_with_a_changed_word(spark):
     texts = []
     for i in range(80):
