@@ -241,10 +241,26 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * 5, schema)], schema=schema)
 
 
+def _reach(common: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far a passage around place ``at`` can start and end at most, for each row.
+
+    A row tells which shingles of a text another one has too. Of a passage's shingles they are
+    at least the share that is left where the other text has nothing else in between.
+    """
+    share = SIMILARITY / (2 - SIMILARITY)
+    more = np.pad(np.cumsum(common, axis=1), ((0, 0), (1, 0))) - share * np.arange(common.shape[1] + 1)
+    starts = np.where(common[:, :at + 1], more[:, :at + 1], np.inf)
+    ends = np.where(common[:, at:], more[:, at + 1:], -np.inf)
+    first = (starts <= ends.max(axis=1, keepdims=True) + 1e-6).argmax(axis=1)
+    last = (ends >= starts.min(axis=1, keepdims=True) - 1e-6)[:, ::-1].argmax(axis=1)
+    return first, common.shape[1] - last
+
+
 def _partners(rows: pa.Table) -> pa.Table:
     """For each searched row of a block, the earlier documents that share passages around the key.
 
     A later one of them counts only where its passage goes beyond those of the ones before.
+    Only texts with enough common shingles in the right places for that are aligned.
     """
     rows = rows.sort_by("doc_id")
     ids, places = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
@@ -252,23 +268,26 @@ def _partners(rows: pa.Table) -> pa.Table:
     near = [np.frombuffer(n, np.uint32) for n in rows["near"].to_pylist()]
     at = np.minimum(places, _SHINGLES - 1).tolist()
     others = np.flatnonzero(~searched)
-    shingles = np.concatenate([near[o] for o in others])
-    starts = np.cumsum([0, *[len(near[o]) for o in others[:-1]]])
+    kinds, numbers = np.unique(np.concatenate(near), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum([len(n) for n in near])[:-1])
+    held = np.zeros((len(others), len(kinds)), bool)
+    for row, o in enumerate(others):
+        held[row, numbers[o]] = True
 
     found = []
     for i in np.flatnonzero(searched):
-        a = near[i]
-        left = others[(ids[others] < ids[i]) & (np.add.reduceat(np.isin(shingles, a), starts, dtype=np.int64) >= SIMILARITY * _SHINGLES)].tolist()
+        earlier = held[:np.searchsorted(ids[others], ids[i])]
+        common = earlier[:, numbers[i]]
+        first, last = _reach(common, at[i])
+        possible = np.flatnonzero(common[:, at[i]] & (last - first >= _SHINGLES))
         start = stop = at[i]
-        beyond = set(a.tolist())
-        for o in left:
-            if beyond.isdisjoint(near[o].tolist()):
+        for o, low, high in zip(others[possible].tolist(), first[possible].tolist(), last[possible].tolist()):
+            if low >= start and high <= stop:
                 continue
-            passage = _shared_passage(a, near[o], at[i], at[o])
+            passage = _shared_passage(near[i], near[o], at[i], at[o])
             if passage and (passage[0] < start or passage[1] > stop):
                 found.append((ids[i], places[i], ids[o], places[o]))
                 start, stop = min(start, passage[0]), max(stop, passage[1])
-                beyond = {*a[:start].tolist(), *a[stop:].tolist()}
     columns = list(zip(*found)) or [[]] * 4
     return pa.table({name: pa.array(c, kind) for name, c, kind in zip(
         ["doc_id", "place", "first_id", "first_place"], columns, [pa.int64(), pa.int32()] * 2)})
@@ -406,7 +425,8 @@ def _compared(shared: DataFrame, texts: DataFrame) -> DataFrame:
               .groupBy("doc_id", "first_id", (F.col("first_place") - F.col("place")).alias("shift"))
               .agg(F.collect_set(F.struct("place", "first_place")).alias("places"))
               .groupBy("doc_id", "first_id").agg(F.flatten(F.collect_list("places")).alias("places")))
-    pairs = (stored(places, "passage_pairs").join(texts, "doc_id")
-             .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id"))
+    dealt = texts.repartition("doc_id")  # one shuffle of the texts serves both joins
+    pairs = (stored(places, "passage_pairs").join(dealt, "doc_id")
+             .join(dealt.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id"))
     return (pairs.select("doc_id", "first_id", "places", "text", "first_text")
             .mapInArrow(_align, "doc_id long, first_id long, start_word long, end_word long, first_start long"))

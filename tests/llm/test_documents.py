@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +195,37 @@ def test_many_edited_passages_behind_a_shorter_version_need_few_pairs(spark):
     assert len(found) < 780 / 4  # not each pair
 
 
+def _around_a_key(texts):
+    """A block of surroundings, all of them searched, with the key at place 45."""
+    rows = [{"doc_id": i, "place": 45, "searched": searched, "near": np.array(text, np.uint32).tobytes()}
+            for searched in (True, False) for i, text in enumerate(texts)]
+    return pa.Table.from_pylist(rows, pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("searched", pa.bool_()), ("near", pa.binary())]))
+
+
+def test_common_words_too_few_for_a_passage_are_not_aligned():
+    rng = np.random.default_rng(1)
+    common = rng.integers(1, 2**31, 41)
+    texts = [[*rng.integers(1, 2**31, 25), *common, *rng.integers(1, 2**31, 25)] for _ in range(60)]
+    with unittest.mock.patch.object(passages, "_shared_passage") as aligned:
+        assert passages._partners(_around_a_key(texts)).num_rows == 0
+    assert not aligned.called
+
+
+def test_every_edited_passage_around_a_key_has_a_partner():
+    rng = np.random.default_rng(2)
+    text, texts = rng.integers(1, 2**31, 91), []
+    for _ in range(60):
+        other = text.copy()
+        for start in rng.choice([*range(40), *range(46, 86)], rng.integers(1, 5)):
+            other[start:start + 5] = rng.integers(1, 2**31, 5)  # a changed word changes five shingles
+        other[45] = text[45]
+        texts.append(other)
+    near = [np.array(t, np.uint32) for t in texts]
+    expected = {i for i in range(60) if any(passages._shared_passage(near[i], near[j], 45, 45) for j in range(i))}
+    assert 30 < len(expected)
+    assert set(passages._partners(_around_a_key(texts))["doc_id"].to_pylist()) == expected
+
+
 def test_passages_with_a_changed_word(spark):
     texts = []
     for i in range(80):
