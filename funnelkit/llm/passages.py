@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.shingles import WIDTH, mixed, shingle_hashes, word_hashes
-from funnelkit.llm.tables import shuffles_removed, stored
+from funnelkit.llm.tables import may_match, shuffles_removed, stored
 from funnelkit.sources.workspace import new_run_dir, remove_run_dir
 
 #: Least length of a passage, in words, and least share of its shingles that agree.
@@ -366,9 +366,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def _around(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
     """The documents that have a key of the windows ``alone``, with the places of these keys."""
-    keys = stored(windows.join(alone, ["doc_id", "place"]).select("key").distinct(), "open_keys")
-    near = stored(windows.join(keys, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "open_places")
-    return near.join(texts, "doc_id").select("doc_id", "places", "text")
+    near = stored(_with_keys_of(windows, alone).groupBy("doc_id").agg(F.collect_set("place").alias("places")), "open_places")
+    return near.join(may_match(texts, near, "doc_id"), "doc_id").select("doc_id", "places", "text")
+
+
+def _with_keys_of(windows: DataFrame, alone: DataFrame) -> DataFrame:
+    """All windows that have a key of the windows ``alone``."""
+    own = may_match(windows, alone, "doc_id", "place").join(alone, ["doc_id", "place"])
+    keys = stored(own.select("key").distinct(), "open_keys")
+    return may_match(windows, keys, "key").join(keys, "key")
 
 
 def _alike(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
@@ -378,10 +384,10 @@ def _alike(windows: DataFrame, alone: DataFrame, texts: DataFrame) -> DataFrame:
     share these words with it. Rows of a common key are dealt into blocks, each of which is
     searched in one task, so pairs of documents without a passage are never written.
     """
-    keys = stored(windows.join(alone, ["doc_id", "place"]).select("key").distinct(), "alone_keys")
-    places = (windows.join(keys, "key").join(alone.withColumn("alone", F.lit(True)), ["doc_id", "place"], "left")
+    places = (_with_keys_of(windows, alone).join(alone.withColumn("alone", F.lit(True)), ["doc_id", "place"], "left")
               .groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", F.col("alone").isNotNull().alias("alone"))).alias("places")))
-    around = (stored(places, "alone_places").join(texts, "doc_id").select("doc_id", "places", "text")
+    near = stored(places, "alone_places")
+    around = (near.join(may_match(texts, near, "doc_id"), "doc_id").select("doc_id", "places", "text")
               .mapInArrow(_surroundings, "key long, doc_id long, place int, alone boolean, near binary"))
     kinds = stored(around.groupBy("key", "near").agg(F.min(F.struct("doc_id", "place", "alone")).alias("first"))
                    .select("key", "near", "first.*"), "surroundings")
@@ -425,8 +431,10 @@ def _compared(shared: DataFrame, texts: DataFrame) -> DataFrame:
               .groupBy("doc_id", "first_id", (F.col("first_place") - F.col("place")).alias("shift"))
               .agg(F.collect_set(F.struct("place", "first_place")).alias("places"))
               .groupBy("doc_id", "first_id").agg(F.flatten(F.collect_list("places")).alias("places")))
-    dealt = texts.repartition("doc_id")  # one shuffle of the texts serves both joins
-    pairs = (stored(places, "passage_pairs").join(dealt, "doc_id")
+    found = stored(places, "passage_pairs")
+    ids = found.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id"))
+    dealt = may_match(texts, ids, "doc_id").repartition("doc_id")  # one shuffle of the texts serves both joins
+    pairs = (found.join(dealt, "doc_id")
              .join(dealt.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id"))
     return (pairs.select("doc_id", "first_id", "places", "text", "first_text")
             .mapInArrow(_align, "doc_id long, first_id long, start_word long, end_word long, first_start long"))

@@ -13,6 +13,8 @@ from funnelkit.sources.workspace import new_run_dir
 
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Hash values that ``may_match`` tells apart, with one bit for each.
+MARKS = 1 << 26
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +49,20 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def may_match(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
+    """The rows that may equal one of ``keys`` in the columns ``names``, which have the same types in both.
+
+    A join of many rows with few keys then shuffles few rows. Keys are told by a bit for each
+    hash value, in a table that stays small enough to broadcast. So no row with a key is
+    lost, and some without one stay: the more, the more keys there are.
+    """
+    mark = F.pmod(F.xxhash64(*names), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6), (mark % 64).cast("int")
+    marked = (keys.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bits"))
+              .groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
+    return rows.join(F.broadcast(marked), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

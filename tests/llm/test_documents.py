@@ -21,6 +21,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.llm import exact_dedup, minhash_dedup, mixing, packing, passages, quality, secret_scan, sharding
+from funnelkit.llm.tables import may_match
 from funnelkit.llm.tokens import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, key string, row string"
@@ -262,6 +263,38 @@ def test_windows_match_the_tree_cut_at_each_smallest_element():
             assert sorted(zip(*map(np.ndarray.tolist, passages.compact_windows(order, least)))) == sorted(expected)
 
 
+def _rows_shuffled(df):
+    """The most rows that one shuffle wrote while ``df`` was computed."""
+    df.collect()
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_only_texts_that_share_words_are_shuffled(spark):
+    texts = spark.createDataFrame([(i, " ".join(words(i % 299, 60)).encode()) for i in range(300)], "doc_id long, text binary")
+    shared = spark.createDataFrame([(0, 0, 0, 0), (299, 0, 0, 0)], "doc_id long, place int, first_id long, first_place int")
+    compared = passages._compared(shared, texts)
+    assert 2 <= _rows_shuffled(compared) < 10
+    assert [(r.doc_id, r.first_id, r.start_word, r.end_word) for r in compared.collect()] == [(299, 0, 0, 60)]
+
+
+def test_rows_that_may_match(spark):
+    rows = spark.range(20_000).selectExpr("id", "cast(id % 7 as int) as word")
+    keys = rows.where("id % 100 = 0")
+    found = {r.id for r in may_match(rows, keys, "id", "word").collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 250
+    assert may_match(rows, keys.limit(0), "id").count() == 0
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
